@@ -60,18 +60,22 @@ def read_topic_stream(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    file_pattern: str | None = None,
 ) -> DataFrame:
     """Subscribe to a topic as a stream with the declared message schema.
 
     For Kafka, pass ``subscribe``, ``kafka.bootstrap.servers`` and ``startingOffsets`` in
-    ``options``. For a folder, every existing file is read, oldest first, and
-    ``max_files_per_trigger`` bounds each micro-batch.
+    ``options``. For a folder, every existing file is read, oldest first;
+    ``max_files_per_trigger`` bounds each micro-batch and ``file_pattern`` picks the files
+    of the folder that belong to the topic.
     """
     reader = spark.readStream.format(fmt)
     if fmt != "kafka":
         reader = reader.schema(schemas.TWEET_MESSAGES)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        if file_pattern:
+            reader = reader.option("pathGlobFilter", file_pattern)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load(path)
@@ -80,3 +84,8 @@ def read_topic_stream(
 def with_topic(df: DataFrame, topic: str) -> DataFrame:
     """Tag encoded messages (a ``value`` column) with their topic name."""
     return df.select(F.lit(topic).alias("topic"), "value")
+
+
+def read_topic_values(spark: SparkSession, path: str) -> DataFrame:
+    """Read back published ``(topic, value)`` messages from a topic folder."""
+    return spark.read.schema("topic STRING, value BINARY").parquet(path)
