@@ -156,13 +156,19 @@ def deleted_ids(requests: DataFrame, column: str) -> DataFrame:
 def cascade_delete_tweets(tweets: DataFrame, links: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Posts and links without the requested posts; tags are untouched."""
     ids = deleted_ids(requests, "tweet_id")
-    return tweets.join(ids, "tweet_id", "left_anti"), links.join(ids, "tweet_id", "left_anti")
+    return (
+        tweets.join(ids, "tweet_id", "left_anti").select(*tweets.columns),
+        links.join(ids, "tweet_id", "left_anti").select(*links.columns),
+    )
 
 
 def cascade_delete_hashtags(hashtags: DataFrame, links: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Tags and links without the requested tags; posts are untouched."""
     ids = deleted_ids(requests, "hashtag_id")
-    return hashtags.join(ids, "hashtag_id", "left_anti"), links.join(ids, "hashtag_id", "left_anti")
+    return (
+        hashtags.join(ids, "hashtag_id", "left_anti").select(*hashtags.columns),
+        links.join(ids, "hashtag_id", "left_anti").select(*links.columns),
+    )
 
 
 CASCADE_DELETE_TWEETS_SQL = """
@@ -185,8 +191,8 @@ def apply_delete_requests(
     post_ids = deleted_ids(requests, "tweet_id")
     tag_ids = deleted_ids(requests, "hashtag_id")
     return (
-        tweets.join(post_ids, "tweet_id", "left_anti"),
-        hashtags.join(tag_ids, "hashtag_id", "left_anti"),
+        tweets.join(post_ids, "tweet_id", "left_anti").select(*tweets.columns),
+        hashtags.join(tag_ids, "hashtag_id", "left_anti").select(*hashtags.columns),
         links.join(post_ids, "tweet_id", "left_anti").join(tag_ids, "hashtag_id", "left_anti").select(
             "tweet_id", "hashtag_id", "count"
         ),
