@@ -14,7 +14,7 @@ def read_timing_logs(spark: SparkSession, folder: str, pattern: str = "*") -> Da
     Each file is read whole and split on newlines so line numbers are exact; timing logs
     are small appended files, one per consumer run location.
     """
-    files = spark.read.option("wholetext", "true").option("pathGlobFilter", pattern).text(folder)
+    files = spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
     files = files.select(F.col("_metadata.file_path").alias("log_file"), F.col("value"))
     body = F.regexp_replace(F.col("value"), r"\n$", "")
     parts = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
