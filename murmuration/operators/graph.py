@@ -72,9 +72,7 @@ SELECT hashtag_id, rank, other_id, jaccard FROM r WHERE rank <= 5
 """
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    workspace.checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+_checkpoint = workspace.checkpoint
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -101,7 +99,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     e = _checkpoint(edges.where(F.col("u") != F.col("v")).select("u", "v").distinct())
     for _ in range(max_rounds):
         nxt = _checkpoint(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        diff = nxt.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
+        changed = diff.where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
         e = nxt
         if changed == 0:
             break

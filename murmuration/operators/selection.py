@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from murmuration.sources import workspace
+
 _SIGN = -(1 << 63)
 _DIGIT_BITS = 16
 _ROUNDS = 64 // _DIGIT_BITS
@@ -20,12 +22,12 @@ _ROUNDS = 64 // _DIGIT_BITS
 def kth_smallest(df: DataFrame, group: list[str], value: str, targets: DataFrame) -> DataFrame:
     """Group columns plus ``value``: the ``k``-th smallest (1-based) ``value`` of each group.
 
-    ``targets`` holds the group columns and ``k``; groups whose k exceeds their row count
+    ``df`` is scanned once per round, so pass a materialised table. ``targets`` holds the group columns and ``k``; groups whose k exceeds their row count
     get no row. NULL values are ignored; NULL group keys are matched null-safely.
     """
     # Unsigned order of a signed long: flip the sign bit.
     keyed = df.where(F.col(value).isNotNull()).select(*group, (F.col(value).bitwiseXOR(F.lit(_SIGN))).alias("_u"))
-    state = targets.select(*group, F.col("k").cast("bigint").alias("_k"), F.lit(0).cast("bigint").alias("_prefix"))
+    state = workspace.checkpoint(targets.select(*group, F.col("k").cast("bigint").alias("_k"), F.lit(0).cast("bigint").alias("_prefix")))
     for r in range(_ROUNDS):
         shift = 64 - _DIGIT_BITS * (r + 1)
         high_shift = shift + _DIGIT_BITS
@@ -41,9 +43,11 @@ def kth_smallest(df: DataFrame, group: list[str], value: str, targets: DataFrame
             *[hist[g] for g in group], "_d", "_n", "_cum", "_k", "_prefix"
         )
         chosen = joined.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_n") < F.col("_k")))
-        state = chosen.select(
-            *group,
-            (F.col("_k") - (F.col("_cum") - F.col("_n"))).alias("_k"),
-            F.shiftleft(F.col("_prefix"), _DIGIT_BITS).bitwiseOR(F.col("_d")).alias("_prefix"),
+        state = workspace.checkpoint(
+            chosen.select(
+                *group,
+                (F.col("_k") - (F.col("_cum") - F.col("_n"))).alias("_k"),
+                F.shiftleft(F.col("_prefix"), _DIGIT_BITS).bitwiseOR(F.col("_d")).alias("_prefix"),
+            )
         )
     return state.select(*group, F.col("_prefix").bitwiseXOR(F.lit(_SIGN)).alias(value))

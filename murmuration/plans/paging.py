@@ -14,9 +14,10 @@ one Spark job per page; instead the replay is computed over the whole table:
    bucket's groups in a task.
 3. The group holding a position is found with an equi-join on fixed-size position
    blocks, each group listed under the blocks it spans.
-4. The chain of pages from the first group is found by pointer doubling: jump tables
-   ``J_k(g) = next^(2^k)(g)`` are built in log2(groups) self-joins, then the set of pages
-   reachable from the start is expanded level by level, carrying each page's number.
+4. The chain of pages from the first group is walked chunk by chunk: the group index is
+   cut into at most 1,024 contiguous chunks, each chunk is walked from each of its
+   possible entry groups in a pandas task, and the small entry-to-exit table is chained
+   in order to number the pages.
 5. Each page's posts are its fully covered groups plus the first ``r`` posts (by id) of
    the group where it ends; only the first 25 posts of each group are ever ranked.
 
@@ -35,9 +36,7 @@ from murmuration.sources import tables, workspace
 BLOCK = 1024
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    workspace.checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+_checkpoint = workspace.checkpoint
 
 
 def time_groups(posts: DataFrame) -> DataFrame:
@@ -64,13 +63,82 @@ def time_groups(posts: DataFrame) -> DataFrame:
     )
 
 
+MAX_CHUNKS = 1024
+MIN_CHUNK = 4096
+
+
+def page_chain(pages: DataFrame, m: int, page_size: int = PAGE_SIZE, min_chunk: int = MIN_CHUNK) -> DataFrame:
+    """``(g, page_no)``: the groups where pages start, walking ``nxt`` from group 0.
+
+    The group index is cut into at most ``MAX_CHUNKS`` contiguous chunks. A page spans at
+    most ``page_size`` groups, so the walk enters a chunk at one of its first
+    ``page_size`` groups. Each chunk is walked from every possible entry in one pandas
+    task; the entry-to-exit table (chunks x entries rows, bounded by the two constants)
+    is chained on the driver; a second pass emits each chunk's page starts with their
+    numbers.
+    """
+    spark = pages.sparkSession
+    size = max(min_chunk, page_size + 1, -(-m // MAX_CHUNKS))
+    steps = pages.select("g", "nxt", F.floor(F.col("g") / size).alias("chunk"))
+    limit = page_size
+
+    def walks(pdf):
+        import pandas as pd
+
+        chunk = int(pdf["chunk"].iloc[0])
+        lo, hi = chunk * size, min((chunk + 1) * size, m)
+        nxt = dict(zip(pdf["g"].tolist(), pdf["nxt"].tolist()))
+        rows = []
+        for entry in range(lo, min(lo + limit, hi)):
+            if entry not in nxt:
+                continue
+            x, n = entry, 0
+            while lo <= x < hi:
+                n += 1
+                x = nxt[x]
+            rows.append((chunk, entry, x, n))
+        return pd.DataFrame(rows, columns=["chunk", "entry", "exit", "pages"])
+
+    table = (
+        steps.groupBy("chunk")
+        .applyInPandas(walks, "chunk BIGINT, entry BIGINT, exit BIGINT, pages BIGINT")
+        .collect()
+    )
+    by_entry = {(r.chunk, r.entry): (r.exit, r.pages) for r in table}
+    entries, entry, offset = [], 0, 0
+    while entry < m:
+        chunk = entry // size
+        exit_, n = by_entry[(chunk, entry)]
+        entries.append((chunk, entry, offset))
+        entry, offset = exit_, offset + n
+    starts = spark.createDataFrame(entries, "chunk BIGINT, entry BIGINT, first_page BIGINT")
+
+    def emit(pdf):
+        import pandas as pd
+
+        chunk = int(pdf["chunk"].iloc[0])
+        lo, hi = chunk * size, min((chunk + 1) * size, m)
+        nxt = dict(zip(pdf["g"].tolist(), pdf["nxt"].tolist()))
+        x, page = int(pdf["entry"].iloc[0]), int(pdf["first_page"].iloc[0])
+        out = []
+        while lo <= x < hi:
+            out.append((x, page))
+            x, page = nxt[x], page + 1
+        return pd.DataFrame(out, columns=["g", "page_no"])
+
+    located = steps.join(F.broadcast(starts), "chunk")
+    return workspace.checkpoint(located.groupBy("chunk").applyInPandas(emit, "g BIGINT, page_no BIGINT"))
+
+
 def tweet_feed_reference_paging(spark: SparkSession, base_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """``(page_no, tweet_id, date_time)`` for every post the paged, time-only feed sends."""
     tweets = tables.read_table(spark, base_dir, "tweets")
     return reference_paging(tweets, DEFAULT_CURSOR_TIME, page_size)
 
 
-def reference_paging(tweets: DataFrame, cursor: str = DEFAULT_CURSOR_TIME, page_size: int = PAGE_SIZE) -> DataFrame:
+def reference_paging(
+    tweets: DataFrame, cursor: str = DEFAULT_CURSOR_TIME, page_size: int = PAGE_SIZE, min_chunk: int = MIN_CHUNK
+) -> DataFrame:
     spark = tweets.sparkSession
     posts = distinct_tweets(
         tweets.where(F.col("date_time").isNotNull() & (F.col("date_time") > F.lit(cursor))).select("tweet_id", "date_time")
@@ -100,16 +168,7 @@ def reference_paging(tweets: DataFrame, cursor: str = DEFAULT_CURSOR_TIME, page_
         )
     )
 
-    # Pointer doubling over next(g); the value m stands for "no further page".
-    jumps = [_checkpoint(pages.select("g", F.col("nxt").alias("j")).unionByName(spark.createDataFrame([(m, m)], "g BIGINT, j BIGINT")))]
-    while (1 << len(jumps)) <= m:
-        j = jumps[-1]
-        nxt = j.alias("a").join(j.alias("b"), F.col("a.j") == F.col("b.g")).select(F.col("a.g").alias("g"), F.col("b.j").alias("j"))
-        jumps.append(_checkpoint(nxt))
-    path = spark.createDataFrame([(0, 0)], "g BIGINT, page_no BIGINT")
-    for k in range(len(jumps) - 1, -1, -1):
-        step = path.join(jumps[k], "g").select(F.col("j").alias("g"), (F.col("page_no") + (1 << k)).alias("page_no"))
-        path = _checkpoint(path.unionByName(step.where(F.col("g") < m)).distinct())
+    path = page_chain(pages, m, page_size, min_chunk)
 
     # Posts of each page: fully covered groups, then the first r posts of its last group.
     walked = path.join(pages, "g")

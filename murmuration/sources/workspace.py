@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -26,6 +26,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint()``, but computes ``df`` once (an
+    RDD checkpoint runs the plan a second time to write its files), and the result keeps
+    its schema and column statistics for the optimizer. Iterative jobs call it once per
+    round, so plans stay short and a lost executor costs one round, not the whole loop.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "murmuration", "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def job_dir(spark: SparkSession, job: str, location: str | None = None) -> str:
     """A folder for one run of ``job``: ``location`` if given, else a fresh one under the checkpoint root."""
     if location:

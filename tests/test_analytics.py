@@ -97,6 +97,15 @@ def test_reference_paging_matches_page_by_page_replay(spark, data_dir, scale):
     assert got == want
 
 
+@pytest.mark.parametrize("chunk", [26, 40, 97])
+def test_reference_paging_stitches_chunks(spark, data_dir, chunk):
+    base = os.path.join(data_dir, "odd")
+    want = _replay(pq.read_table(os.path.join(base, "tweets.parquet")).to_pandas())
+    t = tables.read_table(spark, base, "tweets")
+    got = sorted(tuple(r) for r in paging.reference_paging(t, min_chunk=chunk).select("page_no", "tweet_id", "date_time").collect())
+    assert got == want
+
+
 def test_reference_paging_loses_rows_tied_at_the_page_end(spark):
     rows = [(i, "x", "2025-01-01 00:00:00", "en") for i in range(1, 31)] + [(99, "y", "2025-01-01 00:00:01", "en")]
     got = sorted(tuple(r) for r in paging.reference_paging(fx.tweets(spark, rows), page_size=25).select("page_no", "tweet_id").collect())
