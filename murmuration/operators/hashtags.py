@@ -34,15 +34,23 @@ def tweet_ids(tweets: DataFrame) -> DataFrame:
     return tweets.select("tweet_id").distinct()
 
 
+def link_counts(links: DataFrame) -> DataFrame:
+    """``(tweet_id, hashtag_count)``: different tags per linked post id (orphans included)."""
+    return distinct_pairs(links).groupBy("tweet_id").agg(F.count("*").alias("hashtag_count"))
+
+
 def tag_counts(tweets: DataFrame, links: DataFrame) -> DataFrame:
     """``(tweet_id, hashtag_count)`` for posts that exist and carry at least one link."""
-    counts = distinct_pairs(links).groupBy("tweet_id").agg(F.count("*").alias("hashtag_count"))
-    return counts.join(tweet_ids(tweets), "tweet_id", "left_semi")
+    return link_counts(links).join(tweet_ids(tweets), "tweet_id", "left_semi")
 
 
 def hashtag_count_per_tweet(tweets: DataFrame, links: DataFrame) -> DataFrame:
-    """Every tagged post with its fields and its number of different hashtags."""
-    return distinct_tweets(tweets).join(tag_counts(tweets, links), "tweet_id").select(
+    """Every tagged post with its fields and its number of different hashtags.
+
+    Both sides are hash-partitioned on ``tweet_id`` by their own de-duplication, so the
+    inner join (which also drops orphan links) adds no further shuffle.
+    """
+    return distinct_tweets(tweets).join(link_counts(links), "tweet_id").select(
         "tweet_id", "tweet", "date_time", "language", "hashtag_count"
     )
 

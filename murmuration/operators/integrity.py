@@ -23,17 +23,16 @@ CHECKS = [
 ]
 
 
-def check_column_limits(tweets: DataFrame, hashtags: DataFrame) -> DataFrame:
-    """Values wider than their declared column: characters, or UTF-8 bytes for the post body."""
-    tables = {"tweets": tweets, "hashtags": hashtags}
+def column_limit_violations(df: DataFrame, table: str) -> DataFrame:
+    """Values of ``table`` wider than their declared column: characters, or UTF-8 bytes for the body."""
     parts = []
-    for table, id_col, column, limit, unit in schemas.COLUMN_LIMITS:
+    for name, id_col, column, limit, unit in schemas.COLUMN_LIMITS:
+        if name != table:
+            continue
         c = F.col(column)
         length = F.octet_length(c) if unit == "bytes" else F.char_length(c)
         parts.append(
-            tables[table]
-            .where(length > limit)
-            .select(
+            df.where(length > limit).select(
                 F.lit(table).alias("table_name"),
                 F.col(id_col).alias("row_id"),
                 F.lit(column).alias("column_name"),
@@ -43,6 +42,11 @@ def check_column_limits(tweets: DataFrame, hashtags: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
+def check_column_limits(tweets: DataFrame, hashtags: DataFrame) -> DataFrame:
+    """Width violations of the post and hashtag tables, one row per (table, row id, column)."""
+    return column_limit_violations(tweets, "tweets").unionByName(column_limit_violations(hashtags, "hashtags"))
+
+
 CHECK_COLUMN_LIMITS_SQL = """
 SELECT DISTINCT 'tweets' AS table_name, tweet_id AS row_id, 'date_time' AS column_name, CAST(length(date_time) AS BIGINT) AS length FROM tweets WHERE length(date_time) > 40
 UNION SELECT DISTINCT 'tweets', tweet_id, 'language', length(language) FROM tweets WHERE length(language) > 10
@@ -107,15 +111,17 @@ GROUP BY tweet_id, hashtag_id
 
 
 def integrity_checks(tweets: DataFrame, hashtags: DataFrame, links: DataFrame) -> dict[tuple[str, str], DataFrame]:
-    """Every declared rule's offending rows, keyed by (check_name, table_name)."""
-    limits = check_column_limits(tweets, hashtags)
-    keys = check_primary_keys(tweets, hashtags, links)
+    """Every declared rule's offending rows, keyed by (check_name, table_name).
+
+    Each check reads only its own table, so writing the six results runs six independent
+    scans instead of re-deriving a shared union per table.
+    """
     return {
-        ("column_limit", "tweets"): limits.where(F.col("table_name") == "tweets"),
-        ("column_limit", "hashtags"): limits.where(F.col("table_name") == "hashtags"),
-        ("primary_key", "tweets"): keys.where(F.col("table_name") == "tweets"),
-        ("primary_key", "hashtags"): keys.where(F.col("table_name") == "hashtags"),
-        ("primary_key", "tweet_hashtags"): keys.where(F.col("table_name") == "tweet_hashtags"),
+        ("column_limit", "tweets"): column_limit_violations(tweets, "tweets"),
+        ("column_limit", "hashtags"): column_limit_violations(hashtags, "hashtags"),
+        ("primary_key", "tweets"): _repeated_keys(tweets, "tweets", ["tweet_id"]),
+        ("primary_key", "hashtags"): _repeated_keys(hashtags, "hashtags", ["hashtag_id"]),
+        ("primary_key", "tweet_hashtags"): _repeated_keys(links, "tweet_hashtags", ["tweet_id", "hashtag_id"]),
         ("foreign_key", "tweet_hashtags"): check_foreign_keys(tweets, hashtags, links),
     }
 
