@@ -189,3 +189,19 @@ def reference_paging(
         .select("page_no", "tweet_id", "date_time")
     )
     return full.unionByName(partial)
+
+
+def feed_paging_losses(spark: SparkSession, base_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """``(tweet_id, date_time)``: eligible posts the paged, time-only feed never sends.
+
+    Eligible means a non-NULL time after the starting cursor; a post is lost when it ties
+    with the last time of a page without fitting on that page.
+    """
+    tweets = tables.read_table(spark, base_dir, "tweets")
+    eligible = distinct_tweets(
+        tweets.where(F.col("date_time").isNotNull() & (F.col("date_time") > F.lit(DEFAULT_CURSOR_TIME))).select(
+            "tweet_id", "date_time"
+        )
+    )
+    sent = reference_paging(tweets, DEFAULT_CURSOR_TIME, page_size).select("tweet_id")
+    return eligible.join(sent, "tweet_id", "left_anti")

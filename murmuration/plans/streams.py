@@ -57,3 +57,24 @@ def stream_windowed_counts_watermark(
 def ingest_tweet_messages(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     wd = workspace.job_dir(spark, "ingest_tweet_messages", work_dir)
     return jobs.ingest_tweet_messages(spark, topic_source(base_dir), wd)
+
+
+def stream_batch_reconciliation(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run the streaming language count over the topic, then compare it with a batch count.
+
+    One row per language whose streamed total differs from the batch count of the same
+    messages (``streamed`` or ``counted`` 0 when absent); empty when the stream kept up.
+    """
+    from pyspark.sql import functions as F
+
+    from murmuration.functions import messages as M
+
+    streamed = stream_language_counts(spark, base_dir, work_dir).select("language", F.col("count").alias("streamed"))
+    topic = tables.read_table(spark, base_dir, "tweet_messages")
+    counted = topic.groupBy(M.message_language("value").alias("language")).agg(F.count("*").alias("counted"))
+    joined = streamed.join(counted, streamed["language"].eqNullSafe(counted["language"]), "full_outer")
+    return joined.select(
+        F.coalesce(streamed["language"], counted["language"]).alias("language"),
+        F.coalesce("streamed", F.lit(0)).alias("streamed"),
+        F.coalesce("counted", F.lit(0)).alias("counted"),
+    ).where(F.col("streamed") != F.col("counted"))

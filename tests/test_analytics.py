@@ -197,3 +197,13 @@ def test_time_forms(spark):
     assert got[2][1].microsecond == 123000 and got[4][1].hour == 12
     days = {(r.day.isoformat(), r.posts) for r in posts.daily_language_counts(fx.tweets(spark, rows)).collect()}
     assert days == {("2025-03-01", 6)}
+
+
+def test_feed_paging_losses_are_eligible_posts_never_sent(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    t = pq.read_table(os.path.join(base, "tweets.parquet")).to_pandas().drop_duplicates("tweet_id")
+    sent = {r[1] for r in _replay(t)}
+    eligible = t[t.date_time.notna() & t.date_time.map(lambda s: s is not None and s.encode() > feeds.DEFAULT_CURSOR_TIME.encode())]
+    want = sorted(set(eligible.tweet_id) - sent)
+    got = sorted(r.tweet_id for r in paging.feed_paging_losses(spark, base).collect())
+    assert got == want

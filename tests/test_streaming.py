@@ -140,3 +140,10 @@ def test_ingestion_stream_equals_batch_and_quarantines(spark, scratch):
     batch = sorted(tuple(r) for r in ops.ingest_batch(spark.read.parquet(src)).select("tweet_id", "tweet", "date_time", "language").collect())
     assert streamed == batch == [(1, "a2", None, "es"), (2, "b", None, "fr")]
     assert sorted((r.partition, r.offset) for r in jobs.read_quarantine(spark, work).collect()) == [(0, 1), (1, 1)]
+
+
+def test_stream_matches_batch_count_on_the_topic_table(spark, data_dir, scratch):
+    from murmuration.plans import streams
+
+    base = os.path.join(data_dir, "odd")
+    assert streams.stream_batch_reconciliation(spark, base, os.path.join(scratch, "w")).count() == 0
