@@ -9,13 +9,13 @@ one Spark job per page; instead the replay is computed over the whole table:
    so the walk is a function on groups: the page starting at group g covers positions
    ``S_g .. S_g + 24`` and the next page starts at the group after the one holding
    position ``S_g + 24``.
-2. ``S_g`` (posts before group g in feed order) is a prefix sum computed in three bucketed
-   levels -- day prefix, minute prefix, full value -- so no level orders more than one
-   bucket's groups in a task.
+2. ``S_g`` (posts before group g in feed order) is a prefix sum computed in bucketed
+   levels -- day, minute and second prefixes, then the full value -- so no level orders
+   more than one bucket's groups in a task.
 3. The group holding a position is found with an equi-join on fixed-size position
    blocks, each group listed under the blocks it spans.
 4. The chain of pages from the first group is walked chunk by chunk: the group index is
-   cut into at most 1,024 contiguous chunks, each chunk is walked from each of its
+   cut into at most 4,096 contiguous chunks, each chunk is walked from each of its
    possible entry groups in a pandas task, and the small entry-to-exit table is chained
    in order to number the pages.
 5. Each page's posts are its fully covered groups plus the first ``r`` posts (by id) of
@@ -39,38 +39,54 @@ BLOCK = 1024
 _checkpoint = workspace.checkpoint
 
 
+# Prefix lengths of the bucket levels: day, minute, second ('YYYY-MM-DD HH:MM:SS').
+PREFIX_LEVELS = [10, 16, 19]
+
+
 def time_groups(posts: DataFrame) -> DataFrame:
-    """``(dt, n, start, idx)``: each time value's post count, posts before it, and its rank."""
+    """``(dt, n, start, idx)``: each time value's post count, posts before it, and its rank.
+
+    Prefix sums run level by level over text prefixes of the time (day, minute, second),
+    each level ordered only within its parent bucket; the top level is ordered globally,
+    and its size is bounded by the calendar and the time formats rather than the data.
+    Text prefixes preserve byte order, so the levels add up to the global order.
+    """
     g = posts.groupBy(F.col("date_time").alias("dt")).agg(F.count("*").alias("n"))
-    g = g.withColumn("b1", F.substring("dt", 1, 10)).withColumn("b2", F.substring("dt", 1, 16))
-    before = Window.unboundedPreceding, -1
-
-    # Level 1: day-prefix buckets, ordered globally (their number is bounded by the
-    # calendar and the time formats, not by the data volume).
-    l1 = g.groupBy("b1").agg(F.sum("n").alias("n1"), F.count("*").alias("c1"))
-    w1 = Window.orderBy("b1").rowsBetween(*before)
-    l1 = l1.select("b1", F.coalesce(F.sum("n1").over(w1), F.lit(0)).alias("s1"), F.coalesce(F.sum("c1").over(w1), F.lit(0)).alias("i1"))
-    # Level 2: minute-prefix buckets within a day.
-    l2 = g.groupBy("b1", "b2").agg(F.sum("n").alias("n2"), F.count("*").alias("c2"))
-    w2 = Window.partitionBy("b1").orderBy("b2").rowsBetween(*before)
-    l2 = l2.select("b1", "b2", F.coalesce(F.sum("n2").over(w2), F.lit(0)).alias("s2"), F.coalesce(F.sum("c2").over(w2), F.lit(0)).alias("i2"))
-    # Level 3: time values within a minute.
-    w3 = Window.partitionBy("b1", "b2").orderBy("dt").rowsBetween(*before)
-    g = g.select("dt", "n", "b1", "b2", F.coalesce(F.sum("n").over(w3), F.lit(0)).alias("s3"), F.coalesce(F.count("*").over(w3), F.lit(0)).alias("i3"))
-    g = g.join(l1, "b1").join(l2, ["b1", "b2"])
-    return g.select(
-        "dt", "n", (F.col("s1") + F.col("s2") + F.col("s3")).alias("start"), (F.col("i1") + F.col("i2") + F.col("i3")).alias("idx")
-    )
+    keys = []
+    for level, length in enumerate(PREFIX_LEVELS):
+        g = g.withColumn(f"b{level}", F.substring("dt", 1, length))
+        keys.append(f"b{level}")
+    g = workspace.checkpoint(g)
+    before = (Window.unboundedPreceding, -1)
+    start, idx = F.lit(0).cast("bigint"), F.lit(0).cast("bigint")
+    offsets = []
+    for level, key in enumerate(keys):
+        parents = keys[:level]
+        buckets = g.groupBy(*parents, key).agg(F.sum("n").alias("_n"), F.count("*").alias("_c"))
+        w = (Window.partitionBy(*parents) if parents else Window).orderBy(key).rowsBetween(*before)
+        buckets = buckets.select(
+            *parents,
+            key,
+            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias(f"s{level}"),
+            F.coalesce(F.sum("_c").over(w), F.lit(0)).alias(f"i{level}"),
+        )
+        offsets.append((buckets, parents + [key]))
+        start, idx = start + F.col(f"s{level}"), idx + F.col(f"i{level}")
+    w = Window.partitionBy(*keys).orderBy("dt").rowsBetween(*before)
+    g = g.select("dt", "n", *keys, F.coalesce(F.sum("n").over(w), F.lit(0)).alias("s_last"), F.coalesce(F.count("*").over(w), F.lit(0)).alias("i_last"))
+    for buckets, on in offsets:
+        g = g.join(buckets, on)
+    return g.select("dt", "n", (start + F.col("s_last")).alias("start"), (idx + F.col("i_last")).alias("idx"))
 
 
-MAX_CHUNKS = 1024
+MAX_CHUNKS = 4096
 MIN_CHUNK = 4096
 
 
 def page_chain(pages: DataFrame, m: int, page_size: int = PAGE_SIZE, min_chunk: int = MIN_CHUNK) -> DataFrame:
     """``(g, page_no)``: the groups where pages start, walking ``nxt`` from group 0.
 
-    The group index is cut into at most ``MAX_CHUNKS`` contiguous chunks. A page spans at
+    The group index is cut into at most ``MAX_CHUNKS`` contiguous chunks of at least ``MIN_CHUNK`` groups. A page spans at
     most ``page_size`` groups, so the walk enters a chunk at one of its first
     ``page_size`` groups. Each chunk is walked from every possible entry in one pandas
     task; the entry-to-exit table (chunks x entries rows, bounded by the two constants)

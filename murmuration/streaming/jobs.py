@@ -308,9 +308,8 @@ class IngestSink:
         self.candidates = os.path.join(work_dir, "candidates")
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        decoded = M.decode_tweet_messages(df, keep=["partition", "offset", "timestamp", "value"]).persist()
         try:
-            decoded = M.decode_tweet_messages(df, keep=["partition", "offset", "timestamp", "value"])
             bad = decoded.where(F.col("tweet_id").isNull()).select("partition", "offset", "timestamp", "value")
             bad.write.mode("overwrite").parquet(os.path.join(self.quarantine, f"batch_id={batch_id}"))
             key = F.struct("timestamp", "partition", "offset")
@@ -326,7 +325,7 @@ class IngestSink:
             )
             newest.write.mode("overwrite").parquet(os.path.join(self.candidates, f"batch_id={batch_id}"))
         finally:
-            df.unpersist()
+            decoded.unpersist()
 
 
 def read_ingested_posts(spark: SparkSession, work_dir: str) -> DataFrame:
