@@ -123,12 +123,16 @@ def hashtag_components(links: DataFrame) -> DataFrame:
     return cc.select(F.col("node").alias("hashtag_id"), F.col("component").alias("component_id"))
 
 
+MAX_BROADCAST_NODES = 1_000_000
+
+
 def hashtag_pagerank(
     links: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
     max_iterations: int = 500,
     check_every: int = 8,
+    max_broadcast_nodes: int = MAX_BROADCAST_NODES,
 ) -> DataFrame:
     """``(hashtag_id, rank)``: PageRank of the weighted co-occurrence graph.
 
@@ -136,6 +140,11 @@ def hashtag_pagerank(
     the distributed edge list. Every ``check_every`` iterations the ranks are written to
     the checkpoint folder and the largest change is brought back as one number; iteration
     stops once it is below ``tolerance``.
+
+    When the node count (counted first) is at most ``max_broadcast_nodes``, the rank table
+    (16 bytes a node) is broadcast to a cached edge list partitioned by target node, so an
+    iteration is one stage with no shuffle of the edges. Beyond that bound, ranks and
+    edges meet in a shuffle join.
     """
     spark: SparkSession = links.sparkSession
     co = cooccurrence(links)
@@ -144,17 +153,23 @@ def hashtag_pagerank(
     )
     out_weight = both.groupBy("u").agg(F.sum("w").alias("w_out"))
     edges = _checkpoint(both.join(out_weight, "u").select("u", "v", (F.col("w") / F.col("w_out")).alias("p")))
-    nodes = edges.select(F.col("u").alias("node")).distinct()
+    nodes = _checkpoint(edges.select(F.col("u").alias("node")).distinct())
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "hashtag_id BIGINT, rank DOUBLE")
+    small = n <= max_broadcast_nodes
+    if small:
+        edges = edges.repartition("v").persist()
+        edges.count()
     ranks = _checkpoint(nodes.select("node", F.lit(1.0 / n).alias("r")))
     base = (1.0 - damping) / n
     done = 0
     while done < max_iterations:
         previous = ranks
         for _ in range(check_every):
-            contrib = edges.join(ranks.withColumnRenamed("node", "u"), "u").groupBy("v").agg(F.sum(F.col("r") * F.col("p")).alias("s"))
+            side = ranks.withColumnRenamed("node", "u")
+            side = F.broadcast(side) if small else side
+            contrib = edges.join(side, "u").groupBy("v").agg(F.sum(F.col("r") * F.col("p")).alias("s"))
             ranks = contrib.select(F.col("v").alias("node"), (F.lit(base) + F.lit(damping) * F.col("s")).alias("r"))
         ranks = _checkpoint(ranks)
         done += check_every
@@ -165,4 +180,6 @@ def hashtag_pagerank(
         )
         if delta is not None and delta < tolerance:
             break
+    if small:
+        edges.unpersist()
     return ranks.select(F.col("node").alias("hashtag_id"), F.col("r").alias("rank"))

@@ -207,3 +207,35 @@ def test_feed_paging_losses_are_eligible_posts_never_sent(spark, data_dir):
     want = sorted(set(eligible.tweet_id) - sent)
     got = sorted(r.tweet_id for r in paging.feed_paging_losses(spark, base).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_near_duplicates_on_real_posts_match_exhaustive_search(spark, data_dir, scale):
+    import itertools
+
+    base = os.path.join(data_dir, scale)
+    t = pq.read_table(os.path.join(base, "tweets.parquet")).to_pandas().drop_duplicates("tweet_id")
+    sets = {}
+    for tid, body in zip(t.tweet_id, t.tweet):
+        if body is None or len(body.lower().split()) < 8:
+            continue
+        w = body.lower().split()
+        sets[int(tid)] = frozenset(" ".join(w[i : i + 3]) for i in range(len(w) - 2))
+    index = collections.defaultdict(list)
+    for tid, s in sets.items():
+        for sh in s:
+            index[sh].append(tid)
+    shared = collections.Counter()
+    for ids in index.values():
+        for a, b in itertools.combinations(sorted(ids), 2):
+            shared[(a, b)] += 1
+    want = {}
+    for (a, b), inter in shared.items():
+        j = inter / (len(sets[a]) + len(sets[b]) - inter)
+        if j >= 0.8:
+            want[(a, b)] = j
+    got = {(r.tweet_a, r.tweet_b): r.similarity for r in near_duplicates.near_duplicate_tweets(tables.read_table(spark, base, "tweets")).collect()}
+    assert set(got) <= set(want)
+    assert len(got) >= 0.9 * len(want)
+    for k, v in got.items():
+        assert v == pytest.approx(want[k])
