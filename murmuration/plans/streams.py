@@ -78,3 +78,9 @@ def stream_batch_reconciliation(spark: SparkSession, base_dir: str, work_dir: st
         F.coalesce("streamed", F.lit(0)).alias("streamed"),
         F.coalesce("counted", F.lit(0)).alias("counted"),
     ).where(F.col("streamed") != F.col("counted"))
+
+
+def stream_tweet_feed(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish the post table's files to the ``tweets`` topic as a file stream; returns the messages."""
+    wd = workspace.job_dir(spark, "stream_tweet_feed", work_dir)
+    return jobs.stream_tweet_feed(spark, base_dir, wd, file_pattern="tweets.parquet")

@@ -359,3 +359,43 @@ def ingest_tweet_messages(
 
 def read_quarantine(spark: SparkSession, work_dir: str) -> DataFrame:
     return sinks.read_batches(spark, os.path.join(work_dir, "quarantine"), QUARANTINE_SCHEMA).drop("batch_id")
+
+
+# Tweet feed as a file stream ------------------------------------------------------------
+
+
+def stream_tweet_feed(
+    spark: SparkSession,
+    posts_path: str,
+    work_dir: str,
+    file_pattern: str | None = None,
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
+):
+    """Publish every new file of posts to the ``tweets`` topic folder, exactly once.
+
+    The time cursor of the batch feed misses posts inserted later with an older time. A
+    file stream over the post table's folder publishes whatever files appear, whatever
+    times they hold: the file source remembers the files it has read, and each
+    micro-batch's messages go to their own overwritten ``batch_id=<n>`` folder, so a
+    restart or a replayed batch neither loses nor repeats messages. Repeated rows within a
+    micro-batch give one message.
+    """
+    from murmuration import schemas
+
+    reader = spark.readStream.schema(schemas.TWEETS)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    posts = reader.parquet(posts_path)
+    out = os.path.join(work_dir, "topics", "tweets")
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        unique = batch.dropDuplicates(["tweet_id"])
+        return M.encode_tweet_message(unique).select(F.lit("tweets").alias("topic"), "value")
+
+    query = _run(posts, sinks.BatchFolderSink(out, prepare=prepare), os.path.join(work_dir, "checkpoint"), "append", None, processing_time)
+    if processing_time:
+        return query
+    return sinks.read_batches(spark, out, T.StructType([T.StructField("topic", T.StringType()), T.StructField("value", T.BinaryType())])).drop("batch_id")

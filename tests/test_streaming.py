@@ -147,3 +147,24 @@ def test_stream_matches_batch_count_on_the_topic_table(spark, data_dir, scratch)
 
     base = os.path.join(data_dir, "odd")
     assert streams.stream_batch_reconciliation(spark, base, os.path.join(scratch, "w")).count() == 0
+
+
+def test_stream_tweet_feed_publishes_each_file_once_including_back_dated_posts(spark, scratch):
+    from murmuration import schemas
+
+    src, work = os.path.join(scratch, "posts"), os.path.join(scratch, "w")
+    os.makedirs(src)
+
+    def write_posts(n, rows):
+        path = os.path.join(src, f"part-{n:05d}.parquet")
+        spark.createDataFrame(rows, schemas.TWEETS).toPandas().to_parquet(path)
+        t = 1_700_000_000 + n * 10
+        os.utime(path, (t, t))
+
+    write_posts(0, [(1, "a", "2025-01-02 00:00:00", "en"), (1, "a", "2025-01-02 00:00:00", "en"), (2, "b", "2025-01-03 00:00:00", "fr")])
+    first = jobs.stream_tweet_feed(spark, src, work)
+    assert sorted(json.loads(bytes(r.value))["tweet_id"] for r in first.collect()) == [1, 2]
+    # A post arrives later with an older time than anything already sent.
+    write_posts(1, [(3, "c", "2024-12-31 00:00:00", "de")])
+    again = jobs.stream_tweet_feed(spark, src, work)
+    assert sorted(json.loads(bytes(r.value))["tweet_id"] for r in again.collect()) == [1, 2, 3]
