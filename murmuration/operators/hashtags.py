@@ -369,3 +369,23 @@ def tweets_with_hashtag_text(tweets: DataFrame, hashtags: DataFrame, links: Data
         .join(tweet_ids(tweets), "tweet_id", "left_semi")
         .select("tweet_id", "hashtag_id")
     )
+
+
+def _post_day_sql() -> str:
+    from murmuration.operators.posts import POST_DAY_SQL
+
+    return POST_DAY_SQL
+
+
+HASHTAG_DAILY_TREND_SQL = (
+    """
+WITH d AS (SELECT DISTINCT tweet_id, """
+    + _post_day_sql()
+    + """ AS day FROM tweets),
+     c AS (SELECT d.day, p.hashtag_id, count(DISTINCT p.tweet_id) AS posts
+           FROM (SELECT DISTINCT tweet_id, hashtag_id FROM tweet_hashtags) p JOIN d USING (tweet_id)
+           WHERE d.day IS NOT NULL GROUP BY d.day, p.hashtag_id)
+SELECT c.day, c.hashtag_id, c.posts, coalesce(y.posts, 0) AS previous_posts
+FROM c LEFT JOIN c y ON y.hashtag_id = c.hashtag_id AND y.day = c.day - INTERVAL 1 DAY
+"""
+)

@@ -153,3 +153,33 @@ SELECT coalesce(s.language, c.language) AS language, s.count AS stored,
 FROM language_counts s FULL OUTER JOIN c ON s.language = c.language
 WHERE s.count IS NULL OR s.count <> coalesce(c.counted, 0)
 """
+
+
+# Calendar day of a post's free-text time, as DuckDB computes it.
+POST_DAY_SQL = r"""CASE
+  WHEN regexp_matches(date_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)') THEN CAST(try_strptime(substr(date_time, 1, 10), '%Y-%m-%d') AS DATE)
+  WHEN regexp_full_match(date_time, '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}')
+    THEN CAST(try_strptime(substr(date_time, 5, 6) || ' ' || right(date_time, 4), '%b %d %Y') AS DATE)
+END"""
+
+DAILY_LANGUAGE_COUNTS_SQL = (
+    "SELECT day, language, count(DISTINCT tweet_id) AS posts FROM (SELECT tweet_id, language, "
+    + POST_DAY_SQL
+    + " AS day FROM tweets) WHERE day IS NOT NULL GROUP BY day, language"
+)
+
+
+PARSE_TWEET_TIMES_SQL = r"""
+WITH t AS (SELECT DISTINCT tweet_id, date_time FROM tweets),
+     f AS (SELECT tweet_id, date_time, CASE
+             WHEN regexp_full_match(date_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?') THEN 'sql'
+             WHEN regexp_full_match(date_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?') THEN 'iso'
+             WHEN regexp_full_match(date_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'date'
+             WHEN regexp_full_match(date_time, '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}') THEN 'classic'
+           END AS form FROM t),
+     p AS (SELECT tweet_id, date_time, form, CASE
+             WHEN form IN ('sql', 'iso', 'date') THEN TRY_CAST(replace(replace(date_time, 'T', ' '), 'Z', '') AS TIMESTAMP)
+             WHEN form = 'classic' THEN try_strptime(substr(date_time, 5), '%b %d %H:%M:%S +0000 %Y')
+           END AS post_time FROM f)
+SELECT tweet_id, date_time, CASE WHEN post_time IS NOT NULL THEN form END AS format, post_time FROM p
+"""

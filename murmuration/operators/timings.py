@@ -57,3 +57,32 @@ def timing_summary_per_log(lines: DataFrame) -> DataFrame:
 def slowest_batches(lines: DataFrame, n: int = 10) -> DataFrame:
     """The n slowest micro-batches, ties by log file then line number."""
     return finite_timings(lines).orderBy(F.desc("seconds"), "log_file", "line_no").limit(n)
+
+
+PARSE_TIMING_LINES_SQL = r"""
+WITH s AS (SELECT log_file, line_no, string_split(regexp_replace(line, '^\s+|\s+$', '', 'g'), ':') AS p FROM timing_lines),
+     w AS (SELECT log_file, line_no,
+                  regexp_split_to_array(regexp_replace(p[1], '^\s+|\s+$', '', 'g'), '\s+')[2] AS b,
+                  CASE WHEN len(p) >= 2 THEN regexp_split_to_array(regexp_replace(p[2], '^\s+|\s+$', '', 'g'), '\s+')[1] END AS x
+           FROM s)
+SELECT log_file, line_no,
+       CASE WHEN regexp_full_match(b, '[+-]?[0-9]+') THEN TRY_CAST(b AS BIGINT) END AS batch_id,
+       CASE WHEN regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(x AS DOUBLE)
+            WHEN regexp_full_match(lower(x), '[+-]?nan') THEN 'nan'::DOUBLE
+            WHEN regexp_full_match(lower(x), '[+]?(inf|infinity)') THEN 'inf'::DOUBLE
+            WHEN regexp_full_match(lower(x), '-(inf|infinity)') THEN '-inf'::DOUBLE END AS seconds
+FROM w
+"""
+
+TIMING_SERIES_SQL = "SELECT * FROM (" + PARSE_TIMING_LINES_SQL + ") WHERE batch_id IS NOT NULL AND seconds IS NOT NULL"
+
+FINITE_TIMINGS_SQL = "SELECT * FROM (" + TIMING_SERIES_SQL + ") WHERE isfinite(seconds)"
+
+TIMING_SUMMARY_PER_LOG_SQL = (
+    "SELECT log_file, count(*) AS batches, count(*) FILTER (WHERE batch_id = 0) AS runs, sum(seconds) AS total_seconds, "
+    "avg(seconds) AS mean_seconds, median(seconds) AS median_seconds, min(seconds) AS min_seconds, max(seconds) AS max_seconds FROM ("
+    + FINITE_TIMINGS_SQL
+    + ") GROUP BY log_file"
+)
+
+SLOWEST_BATCHES_SQL = "SELECT * FROM (" + FINITE_TIMINGS_SQL + ") ORDER BY seconds DESC, log_file, line_no LIMIT 10"
