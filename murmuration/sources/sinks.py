@@ -60,3 +60,13 @@ def latest_by_key(batches: DataFrame, keys: list[str], value_cols: list[str]) ->
     """Per key, the values from the highest batch id that lists it (``replace`` upsert)."""
     latest = F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v")
     return batches.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+
+
+def read_version(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame | None:
+    """The table version written for ``batch_id`` under ``path``, or None if there is none."""
+    try:
+        return spark.read.schema(schema).parquet(os.path.join(path, f"batch_id={batch_id}"))
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            return None
+        raise

@@ -101,7 +101,7 @@ def stream_language_counts(
 
     The streaming aggregation emits, per micro-batch, the changed languages with their
     running totals (update mode). Each batch is stored under ``updates/`` and the table
-    version after it under ``table/``:
+    version after it under ``table/``, built from the previous version and the batch:
 
     * ``mode="replace"`` -- stored value = latest emitted total; equals the batch count.
     * ``mode="add"``     -- stored value = ``stored`` plus every emitted total; this is the
@@ -114,13 +114,24 @@ def stream_language_counts(
     base = stored.select("language", "count") if stored is not None else None
 
     def materialise(session: SparkSession, batch_id: int) -> None:
-        upto = sinks.read_batches(session, updates_path, COUNT_SCHEMA).where(F.col("batch_id") <= batch_id)
+        # Version n = version n - 1 merged with batch n's updates: O(keys) per batch.
+        # Without a previous version (first batch, or an interrupted history) it is rebuilt
+        # from every stored batch up to n.
+        previous = sinks.read_version(session, table_path, batch_id - 1, COUNT_SCHEMA) if batch_id > 0 else None
+        if previous is not None:
+            updates = sinks.read_batches(session, updates_path, COUNT_SCHEMA).where(F.col("batch_id") == batch_id)
+            rows = previous.withColumn("batch_id", F.lit(batch_id - 1).cast("bigint")).unionByName(updates)
+            if mode == "add":
+                rows = previous.unionByName(updates.drop("batch_id"))
+        else:
+            rows = sinks.read_batches(session, updates_path, COUNT_SCHEMA).where(F.col("batch_id") <= batch_id)
+            if mode == "add":
+                rows = rows.drop("batch_id")
+                if base is not None:
+                    rows = rows.unionByName(base)
         if mode == "replace":
-            table = sinks.latest_by_key(upto, ["language"], ["count"])
+            table = sinks.latest_by_key(rows, ["language"], ["count"])
         else:
-            rows = upto.select("language", "count")
-            if base is not None:
-                rows = rows.unionByName(base)
             table = rows.groupBy("language").agg(F.sum("count").alias("count"))
         table.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
 
@@ -251,8 +262,14 @@ def stream_hourly_language_counts(
     table_path = os.path.join(work_dir, "table")
 
     def materialise(session: SparkSession, batch_id: int) -> None:
-        upto = sinks.read_batches(session, updates_path, WINDOW_SCHEMA).where(F.col("batch_id") <= batch_id)
-        table = sinks.latest_by_key(upto, ["window_start", "language"], ["count"])
+        # Version n = version n - 1 with batch n's windows replaced; rebuilt if n - 1 is missing.
+        previous = sinks.read_version(session, table_path, batch_id - 1, WINDOW_SCHEMA) if batch_id > 0 else None
+        if previous is not None:
+            updates = sinks.read_batches(session, updates_path, WINDOW_SCHEMA).where(F.col("batch_id") == batch_id)
+            rows = previous.withColumn("batch_id", F.lit(batch_id - 1).cast("bigint")).unionByName(updates)
+        else:
+            rows = sinks.read_batches(session, updates_path, WINDOW_SCHEMA).where(F.col("batch_id") <= batch_id)
+        table = sinks.latest_by_key(rows, ["window_start", "language"], ["count"])
         table.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
 
     sink = sinks.BatchFolderSink(updates_path, after=materialise)
