@@ -5,7 +5,7 @@ totals. Two ways to apply them:
 
 * ``replace`` -- the stored value becomes the latest emitted total (right for totals);
 * ``add``     -- the emitted value is added to the stored one (right for per-batch deltas;
-                 on running totals it over-counts, which reproduces the original sink).
+                 on running totals it over-counts, as an additive sink does).
 
 Either way a batch delivered twice is applied once: updates are stored one folder per
 ``(run_id, batch_id)`` and a replay overwrites its own folder, so the table, read as an

@@ -1,7 +1,7 @@
-"""Replaying the original feed's 25-row paging with a time-only cursor, as one set-based job.
+"""Replaying a 25-row paging feed with a time-only cursor, as one set-based job.
 
-The original producer repeatedly took the first 25 posts with ``date_time > cursor``
-(ordered by time, then id) and set the cursor to the last post's time. Posts tied with
+Such a feed repeatedly takes the first 25 posts with ``date_time > cursor``
+(ordered by time, then id) and sets the cursor to the last post's time. Posts tied with
 that time but left off the page are never sent. Running that loop page by page would be
 one Spark job per page; instead the replay is computed over the whole table:
 

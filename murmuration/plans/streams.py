@@ -24,7 +24,7 @@ def stream_language_counts(spark: SparkSession, base_dir: str, work_dir: str | N
 
 
 def stream_language_counts_add_mode(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The original sink's arithmetic: stored counts plus every emitted running total."""
+    """Additive sink: stored counts plus every emitted running total (over-counts repeated keys)."""
     stored = tables.read_table(spark, base_dir, "language_counts")
     wd = workspace.job_dir(spark, "stream_language_counts_add_mode", work_dir)
     return jobs.stream_language_counts(spark, topic_source(base_dir), wd, mode="add", stored=stored)

@@ -2,7 +2,7 @@
 
 Tables are Parquet folders (or single Parquet files) named after the table, read with the
 declared schema from :mod:`murmuration.schemas` so types never depend on inference. A JDBC
-reader covers the relational store the tables originally live in; it partitions the scan
+reader covers a relational store holding the tables; it partitions the scan
 on a numeric key so every executor reads a slice.
 """
 

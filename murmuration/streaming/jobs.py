@@ -105,7 +105,7 @@ def stream_language_counts(
 
     * ``mode="replace"`` -- stored value = latest emitted total; equals the batch count.
     * ``mode="add"``     -- stored value = ``stored`` plus every emitted total; this is the
-      original sink's arithmetic and over-counts whenever a key is emitted more than once.
+      additive sink's arithmetic and over-counts whenever a key is emitted more than once.
     """
     if mode not in ("replace", "add"):
         raise ValueError("mode is 'replace' or 'add'")
