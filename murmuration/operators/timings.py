@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmuration.functions import timings as TM
@@ -11,15 +11,25 @@ from murmuration.functions import timings as TM
 def read_timing_logs(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """Every log file in ``folder`` as ``(log_file, line_no, line)`` rows.
 
-    Each file is read whole and split on newlines so line numbers are exact; timing logs
-    are small appended files, one per consumer run location.
+    Files are read as ordinary split text (a newline, CR-LF or CR ends a line), so
+    a large log is read by many tasks. A line's number is the count of lines in the
+    earlier blocks of its file plus its position inside its own block: each block is read
+    in order by one task, which numbers its rows consecutively.
     """
-    files = spark.read.option("pathGlobFilter", pattern).text(folder, wholetext=True)
-    files = files.select(F.col("_metadata.file_path").alias("log_file"), F.col("value"))
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    parts = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
-    lines = files.select("log_file", F.posexplode(parts).alias("pos", "line"))
-    return lines.select("log_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    raw = spark.read.option("pathGlobFilter", pattern).text(folder)
+    rows = raw.select(
+        F.col("_metadata.file_path").alias("log_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("rid"),
+        F.col("value").alias("line"),
+    )
+    in_block = Window.partitionBy("log_file", "block")
+    rows = rows.withColumn("pos", F.col("rid") - F.min("rid").over(in_block))
+    blocks = rows.groupBy("log_file", "block").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("log_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("log_file", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    numbered = rows.join(blocks, ["log_file", "block"])
+    return numbered.select("log_file", (F.col("before") + F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def parse_timing_lines(lines: DataFrame) -> DataFrame:

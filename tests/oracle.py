@@ -1,13 +1,17 @@
-"""Helpers comparing a Spark result with DuckDB running reference SQL over the same tables."""
+"""Helpers comparing a Spark result with DuckDB running reference SQL over the same tables.
+
+Both sides are compared as exact Python values (``collect`` and ``fetchall``), never through
+pandas, which would turn 64-bit ids next to NULLs into floats.
+"""
 
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = [
     "tweets",
@@ -34,41 +38,33 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
-        return pd.Timestamp(v)
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
         return round(v, 9)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return _norm(v.item())
-        except (ValueError, AttributeError):
-            return v
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
     return v
 
 
-def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    df = df[columns].astype(object).where(df[columns].notna(), None)
-    return [tuple(_norm(v) for v in r) for r in df.itertuples(index=False, name=None)]
-
-
 def _key(r):
     return tuple((0, "") if v is None else (1, str(type(v)), v) for v in r)
 
 
 def assert_same(spark_df, con, sql: str, ordered: bool = False) -> None:
-    got = spark_df.toPandas()
-    want = con.execute(sql).df()
-    columns = list(got.columns)
-    assert list(want.columns) == columns, (list(want.columns), columns)
-    g, w = rows(got, columns), rows(want, columns)
+    got_rows = spark_df.collect()
+    result = con.execute(sql)
+    want_columns = [d[0] for d in result.description]
+    want_rows = result.fetchall()
+    assert want_columns == spark_df.columns, (want_columns, spark_df.columns)
+    g = [tuple(_norm(v) for v in r) for r in got_rows]
+    w = [tuple(_norm(v) for v in r) for r in want_rows]
     if not ordered:
         g, w = sorted(g, key=_key), sorted(w, key=_key)
     assert len(g) == len(w), (len(g), len(w))

@@ -113,3 +113,20 @@ def test_timing_logs_read_from_folder(spark, scratch):
     lines = timings.read_timing_logs(spark, os.path.join(scratch, "logs"))
     got = sorted((os.path.basename(r.log_file), r.line_no, r.batch_id, r.seconds) for r in timings.timing_series(lines).collect())
     assert got == [("a.log", 1, 0, 1.0), ("a.log", 2, 1, 2.0), ("b.log", 1, 0, 4.0)]
+
+
+def test_timing_logs_split_into_blocks_keep_exact_line_numbers(spark, scratch):
+    import os
+
+    folder = os.path.join(scratch, "logs")
+    os.makedirs(folder)
+    lines = [f"Batch {i}: {i / 7:.2f} seconds" for i in range(400)]
+    with open(os.path.join(folder, "big.log"), "w", newline="") as f:
+        f.write("\r\n".join(lines[:200]) + "\n" + "\n".join(lines[200:]) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        got = timings.read_timing_logs(spark, folder).select("line_no", "line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted((r.line_no, r.line) for r in got) == [(i + 1, l) for i, l in enumerate(lines)]
