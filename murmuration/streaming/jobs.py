@@ -43,6 +43,11 @@ class StreamSource:
 
 COUNT_SCHEMA = T.StructType([T.StructField("language", T.StringType()), T.StructField("count", T.LongType())])
 
+# State partitions for streams keyed by language (and hour): after map-side partial counts
+# their state is a few rows per key, so a handful of state stores serves any input volume.
+# Streams keyed by post id keep the session's shuffle partitions.
+SMALL_STATE_PARTITIONS = 8
+
 
 def _run(
     stream: DataFrame,
@@ -141,7 +146,7 @@ def stream_language_counts(
         sink,
         os.path.join(work_dir, "checkpoint"),
         "update",
-        state_partitions,
+        state_partitions or SMALL_STATE_PARTITIONS,
         processing_time,
     )
     if processing_time:
@@ -278,7 +283,7 @@ def stream_hourly_language_counts(
         sink,
         os.path.join(work_dir, "checkpoint"),
         "update",
-        state_partitions,
+        state_partitions or SMALL_STATE_PARTITIONS,
         processing_time,
     )
     if processing_time:
