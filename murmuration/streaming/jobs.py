@@ -198,21 +198,51 @@ def stream_distinct_language_counts(
     work_dir: str,
     state_partitions: int | None = None,
     processing_time: str | None = None,
+    max_broadcast_ids: int = 1_000_000,
 ):
     """Distinct posts per language, each post under the language of its earliest message.
 
     The streaming state holds each post's earliest message, so a redelivery never counts
     twice and a message that turns out to be earlier moves its post to the right language.
-    Each batch stores the posts whose earliest message changed; the count table version is
-    the per-language count of the earliest message over all stored changes.
+    Each batch stores the current earliest message of the posts it touched; the count
+    table's next version adds +1 under each touched post's language and -1 under the
+    language stored for it before (looked up by a semi-join on the batch's post ids,
+    broadcast when a count shows at most ``max_broadcast_ids``), so no batch re-aggregates
+    the whole history.
     """
     changes_path = os.path.join(work_dir, "first_messages")
     table_path = os.path.join(work_dir, "table")
 
-    def materialise(session: SparkSession, batch_id: int) -> None:
+    def rebuild(session: SparkSession, batch_id: int) -> DataFrame:
         upto = sinks.read_batches(session, changes_path, FIRST_SCHEMA).where(F.col("batch_id") <= batch_id)
         first = upto.groupBy("tweet_id").agg(F.min(F.struct("timestamp", "partition", "offset", "language")).alias("f"))
-        table = first.groupBy(F.col("f.language").alias("language")).agg(F.count("*").alias("posts"))
+        return first.groupBy(F.col("f.language").alias("language")).agg(F.count("*").alias("posts"))
+
+    def materialise(session: SparkSession, batch_id: int) -> None:
+        previous = sinks.read_version(session, table_path, batch_id - 1, DISTINCT_SCHEMA) if batch_id > 0 else None
+        if previous is None:
+            table = rebuild(session, batch_id)
+        else:
+            # Version n = version n - 1 + this batch's moves: each updated post counts +1 under
+            # its current first message's language and -1 under the one stored before.
+            stored = sinks.read_batches(session, changes_path, FIRST_SCHEMA)
+            current = stored.where(F.col("batch_id") == batch_id).drop("batch_id")
+            ids = current.select("tweet_id")
+            ids = F.broadcast(ids) if ids.count() <= max_broadcast_ids else ids
+            before = (
+                stored.where(F.col("batch_id") < batch_id)
+                .join(ids, "tweet_id", "left_semi")
+                .groupBy("tweet_id")
+                .agg(F.min(F.struct("timestamp", "partition", "offset", "language")).alias("f"))
+                .select(F.col("f.language").alias("language"), F.lit(-1).cast("bigint").alias("posts"))
+            )
+            moves = current.select("language", F.lit(1).cast("bigint").alias("posts")).unionByName(before)
+            table = (
+                previous.unionByName(moves)
+                .groupBy("language")
+                .agg(F.sum("posts").alias("posts"))
+                .where(F.col("posts") != 0)
+            )
         table.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
 
     sink = sinks.BatchFolderSink(changes_path, after=materialise)

@@ -168,3 +168,37 @@ def test_stream_tweet_feed_publishes_each_file_once_including_back_dated_posts(s
     write_posts(1, [(3, "c", "2024-12-31 00:00:00", "de")])
     again = jobs.stream_tweet_feed(spark, src, work)
     assert sorted(json.loads(bytes(r.value))["tweet_id"] for r in again.collect()) == [1, 2, 3]
+
+
+def test_streams_equal_batch_on_real_messages_split_into_micro_batches(spark, data_dir, scratch):
+    import random
+
+    from murmuration.operators import messages as ops
+
+    base = os.path.join(data_dir, "odd")
+    table = pq.read_table(os.path.join(base, "tweet_messages.parquet"))
+    rows = table.to_pylist()
+    random.Random(5).shuffle(rows)
+    src = os.path.join(scratch, "topic")
+    os.makedirs(src)
+    for n in range(3):
+        part = pa.Table.from_pylist(rows[n::3], schema=table.schema)
+        path = os.path.join(src, f"part-{n:05d}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + n * 10, 1_700_000_000 + n * 10))
+    batch_df = spark.read.parquet(os.path.join(base, "tweet_messages.parquet"))
+    decoded = M.decode_tweet_messages(batch_df)
+
+    counts = sorted(jobs.stream_language_counts(spark, source(src), os.path.join(scratch, "c")).collect(), key=str)
+    assert counts == sorted(batch_df.groupBy(M.message_language("value").alias("language")).agg(F.count("*").alias("count")).collect(), key=str)
+
+    distinct = sorted(jobs.stream_distinct_language_counts(spark, source(src), os.path.join(scratch, "d")).collect(), key=str)
+    first = decoded.where("tweet_id IS NOT NULL").groupBy("tweet_id").agg(F.min(F.struct("timestamp", "partition", "offset", "language")).alias("f"))
+    assert distinct == sorted(first.groupBy(F.col("f.language").alias("language")).agg(F.count("*").alias("posts")).collect(), key=str)
+
+    hourly = sorted(jobs.stream_hourly_language_counts(spark, source(src), os.path.join(scratch, "h")).collect(), key=str)
+    want = jobs.hourly_count_stream(batch_df)
+    assert hourly == sorted(want.collect(), key=str)
+
+    ingested = sorted(jobs.ingest_tweet_messages(spark, source(src), os.path.join(scratch, "i")).collect(), key=str)
+    assert ingested == sorted(ops.ingest_batch(batch_df).collect(), key=str)
