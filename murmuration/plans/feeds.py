@@ -13,7 +13,6 @@ Times compare as text in byte order, as the post table stores them.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from murmuration.functions import messages as M
 from murmuration.operators import hashtags as H
 from murmuration.operators.posts import distinct_tweets
-from murmuration.sources import tables, topics, workspace
+from murmuration.sources import topics
 
 DEFAULT_CURSOR_TIME = "2000-01-01 00:00:00"
 PAGE_SIZE = 25

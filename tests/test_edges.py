@@ -1,7 +1,5 @@
 """Hand-made edge rows: ties at the cut, NULL keys, case, empty inputs, ordering."""
 
-from pyspark.sql import functions as F
-
 from murmuration.operators import hashtags as H
 from murmuration.operators import integrity, posts
 from murmuration.plans import feeds
