@@ -33,31 +33,37 @@ def batch_language_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def count_by_language_ignore_case(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct posts per language with case folded ('en' and 'EN' merge; spaces kept)."""
     (t,) = _read(spark, base_dir, "tweets")
     return posts.count_by_language(t, ignore_case=True)
 
 
 def daily_language_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct posts per calendar day and language, reading the free-text post time."""
     (t,) = _read(spark, base_dir, "tweets")
     return posts.daily_language_counts(t)
 
 
 def parse_tweet_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each post's free-text time with the form it is written in and the instant it names."""
     (t,) = _read(spark, base_dir, "tweets")
     return posts.parse_tweet_times(t)
 
 
 def language_code_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language codes that are not clean, with post counts and a suggested fix."""
     (t,) = _read(spark, base_dir, "tweets")
     return posts.language_code_audit(t)
 
 
 def tweet_length_stats_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per language: posts, NULL bodies, and body lengths in code points and bytes."""
     (t,) = _read(spark, base_dir, "tweets")
     return posts.tweet_length_stats_by_language(t)
 
 
 def language_counts_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Languages whose stored count differs from a fresh batch count of posts."""
     lc, t = _read(spark, base_dir, "language_counts", "tweets")
     return posts.language_counts_drift(lc, t)
 
@@ -66,91 +72,109 @@ def language_counts_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hashtag_count_per_tweet(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every tagged post with its fields and its number of different tags."""
     t, l = _read(spark, base_dir, "tweets", "tweet_hashtags")
     return hashtags.hashtag_count_per_tweet(t, l)
 
 
 def top_tweets(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k posts carrying the most different tags, with their fields."""
     t, l = _read(spark, base_dir, "tweets", "tweet_hashtags")
     return hashtags.top_tweets(t, l, k)
 
 
 def top_tweet_ids(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Only the ids of the k most-tagged posts."""
     t, l = _read(spark, base_dir, "tweets", "tweet_hashtags")
     return hashtags.top_tweet_ids(t, l, k)
 
 
 def links_of_top_tweets(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The distinct link rows of the k most-tagged posts."""
     t, l = _read(spark, base_dir, "tweets", "tweet_hashtags")
     return hashtags.links_of_top_tweets(t, l, k)
 
 
 def usage_per_hashtag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summed weight of each tag id's distinct link rows, with the tag text."""
     h, l = _read(spark, base_dir, "hashtags", "tweet_hashtags")
     return hashtags.usage_per_hashtag(h, l)
 
 
 def top_hashtags(spark: SparkSession, base_dir: str, k_tweets: int = 10, k: int = 10) -> DataFrame:
+    """The k heaviest tags within the k_tweets most-tagged posts only."""
     t, h, l = _read(spark, base_dir, "tweets", "hashtags", "tweet_hashtags")
     return hashtags.top_hashtags(t, h, l, k_tweets, k)
 
 
 def max_linked_hashtag_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The highest tag id any link uses."""
     (l,) = _read(spark, base_dir, "tweet_hashtags")
     return hashtags.max_linked_hashtag_id(l)
 
 
 def filter_below_max_linked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tags whose id is strictly below the highest tag id any link uses."""
     h, l = _read(spark, base_dir, "hashtags", "tweet_hashtags")
     return hashtags.filter_below_max_linked(h, l)
 
 
 def hashtag_list(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The n smallest tag ids below the highest linked id, with their text."""
     h, l = _read(spark, base_dir, "hashtags", "tweet_hashtags")
     return hashtags.hashtag_list(h, l, n)
 
 
 def untagged_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts that no link names, with their language."""
     t, l = _read(spark, base_dir, "tweets", "tweet_hashtags")
     return hashtags.untagged_tweets(t, l)
 
 
 def unused_hashtags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tags that no link uses."""
     h, l = _read(spark, base_dir, "hashtags", "tweet_hashtags")
     return hashtags.unused_hashtags(h, l)
 
 
 def hashtag_text_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summed link weight per tag text, merging ids that share a text."""
     h, l = _read(spark, base_dir, "hashtags", "tweet_hashtags")
     return hashtags.hashtag_text_usage(h, l)
 
 
 def duplicate_hashtag_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag texts (trailing spaces ignored) held by more than one tag id."""
     (h,) = _read(spark, base_dir, "hashtags")
     return hashtags.duplicate_hashtag_texts(h)
 
 
 def hashtag_usage_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts and summed link weight per post language and tag."""
     t, l = _read(spark, base_dir, "tweets", "tweet_hashtags")
     return hashtags.hashtag_usage_by_language(t, l)
 
 
 def top_hashtags_per_language(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    """The n most used tags within each post language."""
     t, h, l = _read(spark, base_dir, "tweets", "hashtags", "tweet_hashtags")
     return hashtags.top_hashtags_per_language(t, h, l, n)
 
 
 def top_tweets_per_language(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    """The n most-tagged posts within each post language."""
     t, l = _read(spark, base_dir, "tweets", "tweet_hashtags")
     return hashtags.top_tweets_per_language(t, l, n)
 
 
 def hashtag_daily_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts per day and tag beside the same tag's count on the previous day."""
     t, l = _read(spark, base_dir, "tweets", "tweet_hashtags")
     return hashtags.hashtag_daily_trend(t, l)
 
 
 def tweet_link_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct link with its post's time and language and its tag text."""
     t, h, l = _read(spark, base_dir, "tweets", "hashtags", "tweet_hashtags")
     return hashtags.tweet_link_details(t, h, l)
 
@@ -164,6 +188,7 @@ def match_hashtag(spark: SparkSession, base_dir: str, text: str | None = None) -
 
 
 def tweets_with_hashtag_text(spark: SparkSession, base_dir: str, text: str | None = None) -> DataFrame:
+    """Links of existing posts through any tag id whose text equals ``text``."""
     t, h, l = _read(spark, base_dir, "tweets", "hashtags", "tweet_hashtags")
     if text is None:
         text = most_used_hashtag_text(spark, base_dir)
@@ -188,46 +213,55 @@ def most_used_hashtag_text(spark: SparkSession, base_dir: str) -> str:
 
 
 def decode_tweet_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every topic message decoded into the four post fields, with exact 64-bit ids."""
     (m,) = _read(spark, base_dir, "tweet_messages")
     return messages.decode_tweet_messages(m)
 
 
 def redelivered_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts whose message was delivered more than once, with copies and time span."""
     (m,) = _read(spark, base_dir, "tweet_messages")
     return messages.redelivered_messages(m)
 
 
 def late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages published more than an hour after the post time they carry."""
     (m,) = _read(spark, base_dir, "tweet_messages")
     return messages.late_messages(m)
 
 
 def message_lag_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per language: messages, minimum, exact lower median and maximum publish lag."""
     (m,) = _read(spark, base_dir, "tweet_messages")
     return messages.message_lag_by_language(m)
 
 
 def approx_message_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of publish lag per language."""
     (m,) = _read(spark, base_dir, "tweet_messages")
     return messages.approx_message_lag_quantiles(m)
 
 
 def approx_distinct_tweets_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct posts per message language on the topic (HyperLogLog++, fixed memory per language)."""
     (m,) = _read(spark, base_dir, "tweet_messages")
     return messages.approx_distinct_tweets_by_language(m)
 
 
 def partition_offset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic partition: offsets, gaps, time range and clock-skew count."""
     (m,) = _read(spark, base_dir, "tweet_messages")
     return messages.partition_offset_summary(m)
 
 
 def unpublished_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts that no topic message names yet."""
     t, m = _read(spark, base_dir, "tweets", "tweet_messages")
     return messages.unpublished_tweets(t, m)
 
 
 def messages_without_post(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages naming a post the post table no longer holds."""
     t, m = _read(spark, base_dir, "tweets", "tweet_messages")
     return messages.messages_without_post(t, m)
 
@@ -244,21 +278,25 @@ def quarantine_bad_messages(spark: SparkSession, base_dir: str, out_dir: str | N
 
 
 def timing_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Timing log lines parsed into (batch id, seconds); malformed lines dropped."""
     (tl,) = _read(spark, base_dir, "timing_lines")
     return timings.timing_series(tl)
 
 
 def parse_timing_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every timing log line with its batch id and seconds, NULL where unreadable."""
     (tl,) = _read(spark, base_dir, "timing_lines")
     return timings.parse_timing_lines(tl)
 
 
 def timing_summary_per_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per timing log: batches, runs, total, mean, median, minimum and maximum seconds."""
     (tl,) = _read(spark, base_dir, "timing_lines")
     return timings.timing_summary_per_log(tl)
 
 
 def slowest_batches(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The n slowest micro-batches across all timing logs."""
     (tl,) = _read(spark, base_dir, "timing_lines")
     return timings.slowest_batches(tl, n)
 
@@ -267,16 +305,19 @@ def slowest_batches(spark: SparkSession, base_dir: str, n: int = 10) -> DataFram
 
 
 def check_column_limits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Post and tag values wider than their declared column limits."""
     t, h = _read(spark, base_dir, "tweets", "hashtags")
     return integrity.check_column_limits(t, h)
 
 
 def check_primary_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Key values that repeat or have a NULL part in the post, tag and link tables."""
     t, h, l = _read(spark, base_dir, "tweets", "hashtags", "tweet_hashtags")
     return integrity.check_primary_keys(t, h, l)
 
 
 def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Link pairs whose post or tag does not exist, with how many link rows each has."""
     t, h, l = _read(spark, base_dir, "tweets", "hashtags", "tweet_hashtags")
     return integrity.check_foreign_keys(t, h, l)
 
@@ -294,6 +335,7 @@ def integrity_report(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 
 def link_weight_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Link rows whose weight is NULL or not positive, with how often each appears."""
     (l,) = _read(spark, base_dir, "tweet_hashtags")
     return integrity.link_weight_anomalies(l)
 
@@ -351,6 +393,7 @@ def apply_delete_requests(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 
 def delete_request_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each delete request's kind, whether its targets exist, and whether it repeats an earlier one."""
     t, h, r = _read(spark, base_dir, "tweets", "hashtags", "delete_requests")
     return integrity.delete_request_audit(t, h, r)
 

@@ -20,21 +20,25 @@ def _read(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
 
 
 def filter_after_cursor(spark: SparkSession, base_dir: str, cursor: feeds.Cursor = feeds.Cursor()) -> DataFrame:
+    """Distinct posts strictly after the feed cursor, compared as text then id."""
     (t,) = _read(spark, base_dir, "tweets")
     return feeds.filter_after_cursor(t, cursor)
 
 
 def next_tweet_page(spark: SparkSession, base_dir: str, cursor: feeds.Cursor = feeds.Cursor(), n: int = feeds.PAGE_SIZE) -> DataFrame:
+    """The next n posts after the cursor, in feed order."""
     (t,) = _read(spark, base_dir, "tweets")
     return feeds.next_tweet_page(t, cursor, n)
 
 
 def next_cursor(spark: SparkSession, base_dir: str, cursor: feeds.Cursor = feeds.Cursor(), n: int = feeds.PAGE_SIZE) -> DataFrame:
+    """The feed cursor after the first page: its last (time, id)."""
     (t,) = _read(spark, base_dir, "tweets")
     return feeds.next_cursor(t, cursor, n)
 
 
 def encode_tweet_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct post as the JSON message of the tweets topic."""
     (t,) = _read(spark, base_dir, "tweets")
     return feeds.encode_tweet_messages(t)
 
@@ -61,11 +65,13 @@ def _publish(spark: SparkSession, name: str, messages: dict[str, DataFrame], top
 
 
 def hashtag_feed(spark: SparkSession, base_dir: str, topic_root: str | None = None) -> DataFrame:
+    """Publish the hashtag list to the hashtags topic; returns the messages."""
     h, l = _read(spark, base_dir, "hashtags", "tweet_hashtags")
     return _publish(spark, "hashtag_feed", {"hashtags": feeds.hashtag_feed_messages(h, l)}, topic_root)
 
 
 def top_tweets_feed(spark: SparkSession, base_dir: str, topic_root: str | None = None, k: int = 10) -> DataFrame:
+    """Publish the k most-tagged posts to the top_tweets topic."""
     from murmuration.operators import hashtags as H
 
     t, l = _read(spark, base_dir, "tweets", "tweet_hashtags")
@@ -73,6 +79,7 @@ def top_tweets_feed(spark: SparkSession, base_dir: str, topic_root: str | None =
 
 
 def top_hashtags_feed(spark: SparkSession, base_dir: str, topic_root: str | None = None, k: int = 10) -> DataFrame:
+    """Publish the top hashtags within the top posts to the top_hashtags topic."""
     from murmuration.operators import hashtags as H
 
     t, h, l = _read(spark, base_dir, "tweets", "hashtags", "tweet_hashtags")

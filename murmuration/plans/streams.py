@@ -38,11 +38,13 @@ def stream_count_updates(spark: SparkSession, base_dir: str, work_dir: str | Non
 
 
 def stream_distinct_language_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Streamed distinct posts per language, each post under its earliest message's language."""
     wd = workspace.job_dir(spark, "stream_distinct_language_counts", work_dir)
     return jobs.stream_distinct_language_counts(spark, topic_source(base_dir), wd)
 
 
 def hourly_language_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Streamed message counts per broker-time hour and language, late messages included."""
     wd = workspace.job_dir(spark, "hourly_language_counts", work_dir)
     return jobs.stream_hourly_language_counts(spark, topic_source(base_dir), wd)
 
@@ -50,11 +52,13 @@ def hourly_language_counts(spark: SparkSession, base_dir: str, work_dir: str | N
 def stream_windowed_counts_watermark(
     spark: SparkSession, base_dir: str, work_dir: str | None = None, lateness: str = "1 hour"
 ) -> DataFrame:
+    """Streamed hourly per-language counts that drop messages behind the watermark."""
     wd = workspace.job_dir(spark, "stream_windowed_counts_watermark", work_dir)
     return jobs.stream_hourly_language_counts(spark, topic_source(base_dir), wd, lateness=lateness)
 
 
 def ingest_tweet_messages(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the topic into a clean post table, quarantining invalid messages."""
     wd = workspace.job_dir(spark, "ingest_tweet_messages", work_dir)
     return jobs.ingest_tweet_messages(spark, topic_source(base_dir), wd)
 
