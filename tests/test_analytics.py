@@ -164,11 +164,12 @@ def test_approximate_queries_stay_within_their_bounds(spark, data_dir):
             assert tag not in heavy
 
 
-def test_lag_quantiles_and_exact_lower_median(spark, data_dir):
+@pytest.mark.parametrize("small_group_rows", [0, 1 << 16])
+def test_lag_quantiles_and_exact_lower_median(spark, data_dir, small_group_rows):
     base = os.path.join(data_dir, "sf0.01")
     m = tables.read_table(spark, base, "tweet_messages")
     lags = messages.message_lags(m).select("language", "lag_micros").toPandas()
-    exact = dict(messages.message_lag_by_language(m).select("language", "median_lag").collect())
+    exact = dict(messages.message_lag_by_language(m, small_group_rows).select("language", "median_lag").collect())
     q = {r.language: r for r in messages.approx_message_lag_quantiles(m).collect()}
     for lang, grp in lags.groupby("language", dropna=False):
         lang = None if isinstance(lang, float) and math.isnan(lang) else lang
