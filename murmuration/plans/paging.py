@@ -43,20 +43,35 @@ _checkpoint = workspace.checkpoint
 PREFIX_LEVELS = [10, 16, 19]
 
 
-def time_groups(posts: DataFrame) -> DataFrame:
+# Up to this many distinct times, prefix sums run as one ordered window (a single task
+# over at most this many small rows); beyond it, in bucketed levels.
+SINGLE_TASK_GROUPS = 1_000_000
+
+
+def time_groups(posts: DataFrame, single_task_groups: int = SINGLE_TASK_GROUPS) -> DataFrame:
     """``(dt, n, start, idx)``: each time value's post count, posts before it, and its rank.
 
-    Prefix sums run level by level over text prefixes of the time (day, minute, second),
-    each level ordered only within its parent bucket; the top level is ordered globally,
-    and its size is bounded by the calendar and the time formats rather than the data.
-    Text prefixes preserve byte order, so the levels add up to the global order.
+    When a count shows at most ``single_task_groups`` distinct times, one ordered window
+    computes the prefix sums. Otherwise they run level by level over text prefixes of the
+    time (day, minute, second), each level ordered only within its parent bucket; the top
+    level is ordered globally, and its size is bounded by the calendar and the time
+    formats rather than the data. Text prefixes preserve byte order, so the levels add up
+    to the global order.
     """
     g = posts.groupBy(F.col("date_time").alias("dt")).agg(F.count("*").alias("n"))
+    g = workspace.checkpoint(g)
+    if g.count() <= single_task_groups:
+        w = Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
+        return g.select(
+            "dt",
+            "n",
+            F.coalesce(F.sum("n").over(w), F.lit(0)).alias("start"),
+            (F.row_number().over(Window.orderBy("dt")) - 1).cast("bigint").alias("idx"),
+        )
     keys = []
     for level, length in enumerate(PREFIX_LEVELS):
         g = g.withColumn(f"b{level}", F.substring("dt", 1, length))
         keys.append(f"b{level}")
-    g = workspace.checkpoint(g)
     before = (Window.unboundedPreceding, -1)
     start, idx = F.lit(0).cast("bigint"), F.lit(0).cast("bigint")
     offsets = []
@@ -153,13 +168,17 @@ def tweet_feed_reference_paging(spark: SparkSession, base_dir: str, page_size: i
 
 
 def reference_paging(
-    tweets: DataFrame, cursor: str = DEFAULT_CURSOR_TIME, page_size: int = PAGE_SIZE, min_chunk: int = MIN_CHUNK
+    tweets: DataFrame,
+    cursor: str = DEFAULT_CURSOR_TIME,
+    page_size: int = PAGE_SIZE,
+    min_chunk: int = MIN_CHUNK,
+    single_task_groups: int = SINGLE_TASK_GROUPS,
 ) -> DataFrame:
     spark = tweets.sparkSession
     posts = distinct_tweets(
         tweets.where(F.col("date_time").isNotNull() & (F.col("date_time") > F.lit(cursor))).select("tweet_id", "date_time")
     )
-    groups = _checkpoint(time_groups(posts))
+    groups = _checkpoint(time_groups(posts, single_task_groups))
     totals = groups.agg(F.count("*").alias("m"), F.sum("n").alias("total")).first()
     m, total = totals["m"], totals["total"]
     if not m:

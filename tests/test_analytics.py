@@ -89,7 +89,7 @@ def _replay(t):
         c, p = page[-1][0], p + 1
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
 def test_reference_paging_matches_page_by_page_replay(spark, data_dir, scale):
     base = os.path.join(data_dir, scale)
     want = _replay(pq.read_table(os.path.join(base, "tweets.parquet")).to_pandas())
@@ -97,12 +97,13 @@ def test_reference_paging_matches_page_by_page_replay(spark, data_dir, scale):
     assert got == want
 
 
-@pytest.mark.parametrize("chunk", [26, 40, 97])
-def test_reference_paging_stitches_chunks(spark, data_dir, chunk):
+@pytest.mark.parametrize("chunk,single_task_groups", [(26, 0), (40, 0), (97, 10**6)])
+def test_reference_paging_stitches_chunks(spark, data_dir, chunk, single_task_groups):
     base = os.path.join(data_dir, "odd")
     want = _replay(pq.read_table(os.path.join(base, "tweets.parquet")).to_pandas())
     t = tables.read_table(spark, base, "tweets")
-    got = sorted(tuple(r) for r in paging.reference_paging(t, min_chunk=chunk).select("page_no", "tweet_id", "date_time").collect())
+    got = paging.reference_paging(t, min_chunk=chunk, single_task_groups=single_task_groups)
+    got = sorted(tuple(r) for r in got.select("page_no", "tweet_id", "date_time").collect())
     assert got == want
 
 
