@@ -161,7 +161,13 @@ def hashtag_pagerank(
     if small:
         edges = edges.repartition("v").persist()
         edges.count()
-    ranks = _checkpoint(nodes.select("node", F.lit(1.0 / n).alias("r")))
+    # Start from the teleport share plus the weighted-degree share: on an undirected graph
+    # that is the walk's stationary vector blended like the solution, so fewer rounds remain.
+    total_weight = out_weight.agg(F.sum("w_out")).first()[0]
+    start = nodes.join(out_weight.withColumnRenamed("u", "node"), "node").select(
+        "node", (F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("w_out") / F.lit(float(total_weight))).alias("r")
+    )
+    ranks = _checkpoint(start)
     base = (1.0 - damping) / n
     done = 0
     while done < max_iterations:
