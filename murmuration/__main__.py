@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
         for key in ("work_dir", "out_dir", "model_dir"):
             if key in params:
                 kwargs[key] = args.work_dir
+        if "cursor_dir" in params:
+            kwargs["cursor_dir"] = os.path.join(args.work_dir, "cursor")
     if args.topics and "topic_root" in params:
         kwargs["topic_root"] = args.topics
     spark = SparkSession.builder.appName(f"murmuration-{args.job}").getOrCreate()

@@ -20,3 +20,13 @@ def test_runner_writes_the_result(spark, data_dir, scratch, capsys):
     assert written.count() > 0
     assert main(["--list"]) == 0
     assert "snapshot_feeds" in capsys.readouterr().out
+
+
+def test_runner_resumes_a_feed_from_its_work_folder(spark, data_dir, scratch):
+    work = os.path.join(scratch, "feed")
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    first, second = os.path.join(scratch, "first"), os.path.join(scratch, "second")
+    assert main(["tweet_feed", "--tables", tables_dir, "--work-dir", work, "--topics", os.path.join(scratch, "topics"), "--out", first]) == 0
+    assert main(["tweet_feed", "--tables", tables_dir, "--work-dir", work, "--topics", os.path.join(scratch, "topics"), "--out", second]) == 0
+    assert spark.read.parquet(first).count() > 0
+    assert spark.read.parquet(second).count() == 0
