@@ -173,6 +173,15 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     return members.join(names, "component").select("doc_id", "class_id")
 
 
+def keep_one_copy(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id names their class of near copies.
+
+    Rows that repeat that id all stay, as do all rows of a class without any id.
+    """
+    copies = near_copy_classes(docs).where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("copy_id"))
+    return docs.join(copies.distinct(), F.col("doc_id").eqNullSafe(F.col("copy_id")), "left_anti")
+
+
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-copy class of every document."""
     return near_copy_classes(read_table(spark, base_dir, "documents"))
