@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from murmuration import schemas
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def value_text(value: Column | str = "value") -> Column:
@@ -27,9 +28,14 @@ def parse_tweet_message(value: Column | str = "value") -> Column:
     """Parse a ``tweets`` message into a struct of its four fields, all as text.
 
     Field names are matched exactly (``Language`` is not ``language``) and extra fields are
-    ignored. Anything that is not one JSON object gives a struct of NULLs, or NULL.
+    ignored. Anything that is not one JSON object gives a struct of NULLs, or NULL. The
+    parser stops after the first value of a text, so the text is read as an array's
+    content: more than one value, or text after the object, then shows.
     """
-    return F.from_json(value_text(value), schemas.TWEET_MESSAGE_TEXT)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.concat(F.lit("["), value_text(value), F.lit("]"))
+    objects = F.from_json(listed, T.ArrayType(schemas.TWEET_MESSAGE_TEXT), strict)
+    return F.when(F.size(objects) == 1, F.get(objects, 0))
 
 
 def exact_long(text: Column) -> Column:

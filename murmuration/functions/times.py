@@ -16,12 +16,12 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 DAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
 _DATE = r"(\d{4})-(\d{2})-(\d{2})"
-_TIME = r"(\d{2}):(\d{2}):(\d{2})"
-SQL_FORM = rf"^{_DATE} {_TIME}(\.\d{{1,6}})?$"
-ISO_FORM = rf"^{_DATE}T{_TIME}(\.\d{{1,6}})?Z?$"
-DATE_FORM = rf"^{_DATE}$"
-CLASSIC_FORM = rf"^({'|'.join(DAYS)}) ({'|'.join(MONTHS)}) (\d{{2}}) {_TIME} \+0000 (\d{{4}})$"
-DAY_PREFIX = rf"^{_DATE}([ T].*)?$"
+_TIME = r"(\d{2}):(\d{2}):([0-5]\d)"
+SQL_FORM = rf"^{_DATE} {_TIME}(\.\d{{1,6}})?\z"
+ISO_FORM = rf"^{_DATE}T{_TIME}(\.\d{{1,6}})?Z?\z"
+DATE_FORM = rf"^{_DATE}\z"
+CLASSIC_FORM = rf"^({'|'.join(DAYS)}) ({'|'.join(MONTHS)}) (\d{{2}}) {_TIME} \+0000 (\d{{4}})\z"
+DAY_PREFIX = rf"(?s)^{_DATE}([ T].*)?\z"
 
 
 def _int(text: Column, pattern: str, group: int) -> Column:
@@ -82,7 +82,7 @@ def parse_post_time(dt: Column) -> Column:
 
 def plain_sql_time(dt: Column) -> Column:
     """The instant (UTC) of a ``YYYY-MM-DD HH:MM:SS`` value with no fraction; NULL otherwise."""
-    pattern = rf"^{_DATE} {_TIME}$"
+    pattern = rf"^{_DATE} {_TIME}\z"
     return F.when(
         dt.rlike(pattern),
         _utc(

@@ -123,16 +123,12 @@ def hashtag_components(links: DataFrame) -> DataFrame:
     return cc.select(F.col("node").alias("hashtag_id"), F.col("component").alias("component_id"))
 
 
-MAX_BROADCAST_NODES = 1_000_000
-
-
 def hashtag_pagerank(
     links: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
     max_iterations: int = 500,
     check_every: int = 8,
-    max_broadcast_nodes: int = MAX_BROADCAST_NODES,
 ) -> DataFrame:
     """``(hashtag_id, rank)``: PageRank of the weighted co-occurrence graph.
 
@@ -141,13 +137,10 @@ def hashtag_pagerank(
     the checkpoint folder and the largest change is brought back as one number; iteration
     stops once it is below ``tolerance``.
 
-    When the node count (counted first) is at most ``max_broadcast_nodes``, the rank table
-    (16 bytes a node) is broadcast to a cached edge list partitioned by target node, so an
-    iteration is one stage with no shuffle of the edges. Beyond that bound, ranks and
-    edges meet in a shuffle join.
+    Ranks that still change after ``max_iterations`` raise an error.
     """
     spark: SparkSession = links.sparkSession
-    co = cooccurrence(links)
+    co = _checkpoint(cooccurrence(links))
     both = co.select(F.col("tag_a").alias("u"), F.col("tag_b").alias("v"), F.col("posts").alias("w")).unionByName(
         co.select(F.col("tag_b").alias("u"), F.col("tag_a").alias("v"), F.col("posts").alias("w"))
     )
@@ -157,10 +150,6 @@ def hashtag_pagerank(
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "hashtag_id BIGINT, rank DOUBLE")
-    small = n <= max_broadcast_nodes
-    if small:
-        edges = edges.repartition("v").persist()
-        edges.count()
     # Start from the teleport share plus the weighted-degree share: on an undirected graph
     # that is the walk's stationary vector blended like the solution, so fewer rounds remain.
     total_weight = out_weight.agg(F.sum("w_out")).first()[0]
@@ -174,7 +163,6 @@ def hashtag_pagerank(
         previous = ranks
         for _ in range(check_every):
             side = ranks.withColumnRenamed("node", "u")
-            side = F.broadcast(side) if small else side
             contrib = edges.join(side, "u").groupBy("v").agg(F.sum(F.col("r") * F.col("p")).alias("s"))
             ranks = contrib.select(F.col("v").alias("node"), (F.lit(base) + F.lit(damping) * F.col("s")).alias("r"))
         ranks = _checkpoint(ranks)
@@ -186,6 +174,6 @@ def hashtag_pagerank(
         )
         if delta is not None and delta < tolerance:
             break
-    if small:
-        edges.unpersist()
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")
     return ranks.select(F.col("node").alias("hashtag_id"), F.col("r").alias("rank"))

@@ -185,7 +185,8 @@ WHERE tweet_id NOT IN (SELECT tweet_id FROM tweet_hashtags)
 
 def unused_hashtags(hashtags: DataFrame, links: DataFrame) -> DataFrame:
     """Tags no link row uses."""
-    return hashtags.join(links.select("hashtag_id"), "hashtag_id", "left_anti").select("hashtag_id", "hashtag")
+    used = links.select("hashtag_id").distinct()  # one row per tag and task leaves for the join
+    return hashtags.join(used, "hashtag_id", "left_anti").select("hashtag_id", "hashtag")
 
 
 UNUSED_HASHTAGS_SQL = """

@@ -13,40 +13,41 @@ from murmuration.sources import tables, workspace
 from murmuration.streaming import jobs
 
 
-def topic_source(base_dir: str, max_files_per_trigger: int | None = None) -> jobs.StreamSource:
-    return jobs.StreamSource(base_dir, file_pattern="tweet_messages.parquet", max_files_per_trigger=max_files_per_trigger)
+def topic_source(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> jobs.StreamSource:
+    """The topic table as a stream, whether it is one file, a folder of part files or partitioned."""
+    return jobs.StreamSource(tables.stream_path(spark, base_dir, "tweet_messages"), max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_language_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Running count of messages per language, upserted by replacement; returns the table."""
     wd = workspace.job_dir(spark, "stream_language_counts", work_dir)
-    return jobs.stream_language_counts(spark, topic_source(base_dir), wd, mode="replace")
+    return jobs.stream_language_counts(spark, topic_source(spark, base_dir), wd, mode="replace")
 
 
 def stream_language_counts_add_mode(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Additive sink: stored counts plus every emitted running total (over-counts repeated keys)."""
     stored = tables.read_table(spark, base_dir, "language_counts")
     wd = workspace.job_dir(spark, "stream_language_counts_add_mode", work_dir)
-    return jobs.stream_language_counts(spark, topic_source(base_dir), wd, mode="add", stored=stored)
+    return jobs.stream_language_counts(spark, topic_source(spark, base_dir), wd, mode="add", stored=stored)
 
 
 def stream_count_updates(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per micro-batch, the languages whose running count changed, with their new totals."""
     wd = workspace.job_dir(spark, "stream_count_updates", work_dir)
-    jobs.stream_language_counts(spark, topic_source(base_dir), wd, mode="replace")
+    jobs.stream_language_counts(spark, topic_source(spark, base_dir), wd, mode="replace")
     return jobs.read_count_updates(spark, wd)
 
 
 def stream_distinct_language_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Streamed distinct posts per language, each post under its earliest message's language."""
     wd = workspace.job_dir(spark, "stream_distinct_language_counts", work_dir)
-    return jobs.stream_distinct_language_counts(spark, topic_source(base_dir), wd)
+    return jobs.stream_distinct_language_counts(spark, topic_source(spark, base_dir), wd)
 
 
 def hourly_language_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Streamed message counts per broker-time hour and language, late messages included."""
     wd = workspace.job_dir(spark, "hourly_language_counts", work_dir)
-    return jobs.stream_hourly_language_counts(spark, topic_source(base_dir), wd)
+    return jobs.stream_hourly_language_counts(spark, topic_source(spark, base_dir), wd)
 
 
 def stream_windowed_counts_watermark(
@@ -54,13 +55,13 @@ def stream_windowed_counts_watermark(
 ) -> DataFrame:
     """Streamed hourly per-language counts that drop messages behind the watermark."""
     wd = workspace.job_dir(spark, "stream_windowed_counts_watermark", work_dir)
-    return jobs.stream_hourly_language_counts(spark, topic_source(base_dir), wd, lateness=lateness)
+    return jobs.stream_hourly_language_counts(spark, topic_source(spark, base_dir), wd, lateness=lateness)
 
 
 def ingest_tweet_messages(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the topic into a clean post table, quarantining invalid messages."""
     wd = workspace.job_dir(spark, "ingest_tweet_messages", work_dir)
-    return jobs.ingest_tweet_messages(spark, topic_source(base_dir), wd)
+    return jobs.ingest_tweet_messages(spark, topic_source(spark, base_dir), wd)
 
 
 def stream_batch_reconciliation(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -87,4 +88,4 @@ def stream_batch_reconciliation(spark: SparkSession, base_dir: str, work_dir: st
 def stream_tweet_feed(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish the post table's files to the ``tweets`` topic as a file stream; returns the messages."""
     wd = workspace.job_dir(spark, "stream_tweet_feed", work_dir)
-    return jobs.stream_tweet_feed(spark, base_dir, wd, file_pattern="tweets.parquet")
+    return jobs.stream_tweet_feed(spark, tables.stream_path(spark, base_dir, "tweets"), wd)

@@ -20,6 +20,18 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def stream_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Location of table ``name`` as a file stream takes it.
+
+    A stream reads all part files of a folder. A single file only passes as a pattern, so
+    its last letter becomes one.
+    """
+    path = table_path(base_dir, name)
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    is_file = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(location).isFile()
+    return f"{path[:-1]}[{path[-1]}]" if is_file else path
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema.
 

@@ -32,7 +32,7 @@ def publish(
     With ``fmt="kafka"`` every row is sent by the executors to the broker named in
     ``options``. Otherwise the rows are appended to ``<root>/<topic>``; ``run_label`` puts
     this run's files in their own ``run=<label>`` folder so one publication can be read back
-    on its own. Returns the folder written, if any.
+    on its own. Publishing a run again replaces its folder, so a retry repeats nothing. Returns the folder written, if any.
     """
     if fmt == "kafka":
         writer = messages.select("topic", "value").write.format("kafka")
@@ -45,7 +45,7 @@ def publish(
     path = topic_folder(root, topic)
     if run_label is not None:
         path = os.path.join(path, f"run={run_label}")
-    messages.select("topic", "value").write.mode("append").parquet(path)
+    messages.select("topic", "value").write.mode("append" if run_label is None else "overwrite").parquet(path)
     return path
 
 
