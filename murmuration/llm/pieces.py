@@ -43,7 +43,8 @@ class Transducer:
         self.silent = {i for i, p in enumerate(proto.pieces) if p.type == kind.CONTROL}
         self.merges = proto.trainer_spec.model_type == proto.trainer_spec.BPE
         self.prefixed = proto.normalizer_spec.add_dummy_prefix
-        self.longest = max(map(len, self.pieces), default=1)
+        # All beginnings of pieces: no arc goes on from a text that is none of them.
+        self.beginnings = {p[:i] for p in self.pieces for i in range(1, len(p) + 1)}
         # No piece crosses these places, so each part has its own path, which can be remembered.
         inner_space = any(SPACE in p.lstrip(SPACE) for p in self.pieces)
         line = "" if any("\n" in p for p in self.pieces) else "\n"
@@ -71,7 +72,7 @@ class Transducer:
 
     def _path(self, text: str) -> list[int]:
         """The cheapest path through the lattice of ``text``."""
-        n = len(text)
+        n, pieces, beginnings, merges = len(text), self.pieces, self.beginnings, self.merges
         # For each place: cost of the best path to it, where its last arc began, and the arc's piece.
         best: list[tuple[float, int, str] | None] = [(0.0, 0, "")] + [None] * n
         for i in range(n):
@@ -79,13 +80,18 @@ class Transducer:
             if here is None:
                 continue
             cost, _, last = here
-            if text[i] not in self.pieces:
+            if text[i] not in pieces:
                 best[i + 1] = (cost, i, "")
-            for j in range(i + 1, min(i + self.longest, n) + 1):
+            for j in range(i + 1, n + 1):
                 arc = text[i:j]
-                if arc in self.pieces and not (self.merges and last and not self._may_follow(last, arc)):
-                    total = cost + self.pieces[arc][1]
-                    if best[j] is None or total < best[j][0]:
+                if arc not in beginnings:
+                    break
+                if arc not in pieces:
+                    continue
+                total, there = cost + pieces[arc][1], best[j]
+                # Merging leaves one path to each place, so the first one found there is it.
+                if there is None if merges else there is None or total < there[0]:
+                    if not merges or not last or self._may_follow(last, arc):
                         best[j] = (total, i, arc)
         ids: list[int] = []
         while n:
@@ -145,7 +151,8 @@ def encode_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
         fst = compiled(model.value)
         return pd.Series([None if t is None else fst.encode(t) for t in texts], dtype=object)
 
-    return replace_columns(docs, ["ids"]).withColumn("ids", encode("text"))
+    # Spark would run a deterministic function again for each use of its result.
+    return replace_columns(docs, ["ids"]).withColumn("ids", encode.asNondeterministic()("text"))
 
 
 def decode_ids(rows: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -155,7 +162,7 @@ def decode_ids(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
         fst = compiled(model.value)
-        return pd.Series([None if x is None else fst.decode(list(x)) for x in ids], dtype=object)
+        return pd.Series([None if x is None else fst.decode(x.tolist()) for x in ids], dtype=object)
 
     return replace_columns(rows, ["decoded"]).withColumn("decoded", decode("ids"))
 
