@@ -73,9 +73,9 @@ def top_tweets(tweets: DataFrame, links: DataFrame, k: int = 10) -> DataFrame:
     The ranking runs on ids and counts only; post bodies join the k winners afterwards.
     """
     top = top_tweet_counts(tweets, links, k)
-    fields = distinct_tweets(tweets.join(F.broadcast(top.select("tweet_id")), "tweet_id", "left_semi"))
+    fields = distinct_tweets(tweets.join(top.select("tweet_id"), "tweet_id", "left_semi"))
     return (
-        fields.join(F.broadcast(top), "tweet_id")
+        fields.join(top, "tweet_id")
         .select("tweet_id", "tweet", "date_time", "language", "hashtag_count")
         .orderBy(F.desc("hashtag_count"), F.asc("tweet_id"))
     )
@@ -92,9 +92,9 @@ TOP_TWEET_IDS_SQL = "SELECT tweet_id FROM (" + TOP_TWEETS_SQL + ")"
 
 
 def links_of_top_tweets(tweets: DataFrame, links: DataFrame, k: int = 10) -> DataFrame:
-    """Distinct link rows of the k most-tagged posts (a k-row broadcast semi-join)."""
+    """Distinct link rows of the k most-tagged posts (a semi-join with k rows)."""
     top = top_tweet_ids(tweets, links, k)
-    return distinct_links(links.join(F.broadcast(top), "tweet_id", "left_semi"))
+    return distinct_links(links.join(top, "tweet_id", "left_semi"))
 
 
 LINKS_OF_TOP_TWEETS_SQL = "SELECT DISTINCT * FROM tweet_hashtags WHERE tweet_id IN (" + TOP_TWEET_IDS_SQL + ")"
@@ -119,11 +119,11 @@ GROUP BY h.hashtag_id, h.hashtag
 def top_hashtags(tweets: DataFrame, hashtags: DataFrame, links: DataFrame, k_tweets: int = 10, k: int = 10) -> DataFrame:
     """The k heaviest tags within the ``k_tweets`` most-tagged posts only (not a global ranking).
 
-    The selective step runs first: the top posts (``k_tweets`` rows, broadcast) cut the
+    The selective step runs first: the top posts (``k_tweets`` rows) cut the
     link table down before it meets the tag table.
     """
     top = top_tweet_ids(tweets, links, k_tweets)
-    top_links = distinct_links(links.join(F.broadcast(top), "tweet_id", "left_semi"))
+    top_links = distinct_links(links.join(top, "tweet_id", "left_semi"))
     usage = top_links.groupBy("hashtag_id").agg(F.sum("count").alias("count"))
     return (
         hashtags.join(usage, "hashtag_id")

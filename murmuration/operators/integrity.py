@@ -84,20 +84,23 @@ UNION ALL SELECT 'tweet_hashtags', tweet_id, hashtag_id, count(*) FROM tweet_has
 def check_foreign_keys(tweets: DataFrame, hashtags: DataFrame, links: DataFrame) -> DataFrame:
     """Distinct link pairs whose post or tag is missing, with the number of link rows per pair.
 
-    Links are first reduced to distinct pairs with counts; existence flags come from
-    left joins against the distinct parent ids.
+    One anti-join per parent table finds the orphans. Both sides are plain rows, so Spark can
+    split a tag that holds most links over several tasks. A pair's rows all lack the same
+    parents, so the larger of its two orphan counts is its number of rows.
     """
-    pairs = links.groupBy("tweet_id", "hashtag_id").agg(F.count("*").alias("rows"))
-    posts = tweets.select("tweet_id").distinct().withColumn("_post", F.lit(True))
-    tags = hashtags.select("hashtag_id").distinct().withColumn("_tag", F.lit(True))
-    joined = pairs.join(posts, "tweet_id", "left").join(tags, "hashtag_id", "left")
-    return joined.select(
+    no_post = links.join(tweets.select("tweet_id"), "tweet_id", "left_anti")
+    no_tag = links.join(hashtags.select("hashtag_id"), "hashtag_id", "left_anti")
+    orphans = no_post.select("tweet_id", "hashtag_id", F.lit(1).alias("_post"), F.lit(0).alias("_tag")).unionByName(
+        no_tag.select("tweet_id", "hashtag_id", F.lit(0).alias("_post"), F.lit(1).alias("_tag"))
+    )
+    missing = orphans.groupBy("tweet_id", "hashtag_id").agg(F.sum("_post").alias("_posts"), F.sum("_tag").alias("_tags"))
+    return missing.select(
         "tweet_id",
         "hashtag_id",
-        F.col("_post").isNull().alias("missing_tweet"),
-        F.col("_tag").isNull().alias("missing_hashtag"),
-        "rows",
-    ).where(F.col("missing_tweet") | F.col("missing_hashtag"))
+        (F.col("_posts") > 0).alias("missing_tweet"),
+        (F.col("_tags") > 0).alias("missing_hashtag"),
+        F.greatest("_posts", "_tags").alias("rows"),
+    )
 
 
 CHECK_FOREIGN_KEYS_SQL = """

@@ -51,31 +51,3 @@ def kth_smallest(df: DataFrame, group: list[str], value: str, targets: DataFrame
             )
         )
     return state.select(*group, F.col("_prefix").bitwiseXOR(F.lit(_SIGN)).alias(value))
-
-
-SMALL_GROUP_ROWS = 1 << 16
-
-
-def kth_smallest_checked(
-    df: DataFrame, group: list[str], value: str, targets: DataFrame, small_group_rows: int = SMALL_GROUP_ROWS
-) -> DataFrame:
-    """``kth_smallest`` with a direct path for groups of at most ``small_group_rows`` rows.
-
-    ``targets`` must also carry each group's row count ``n``. Small groups are ranked by a
-    window (each holds at most ``small_group_rows`` rows, so a task never sorts more than
-    that per group); larger groups go through the radix selection.
-    """
-    small = targets.where(F.col("n") <= small_group_rows).select(*[F.col(g).alias(f"_t_{g}") for g in group], "k")
-    large = targets.where(F.col("n") > small_group_rows)
-    values = df.where(F.col(value).isNotNull()).select(*group, value)
-    cond_small = [values[g].eqNullSafe(small[f"_t_{g}"]) for g in group]
-    ranked = (
-        values.join(small, cond_small, "inner")
-        .select(*group, value, "k")
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*group).orderBy(value)))
-        .where(F.col("_rank") == F.col("k"))
-        .select(*group, value)
-    )
-    if large.limit(1).count() == 0:
-        return ranked
-    return ranked.unionByName(kth_smallest(df, group, value, large.select(*group, "k")))

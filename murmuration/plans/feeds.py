@@ -160,7 +160,7 @@ def top_hashtags_feed_messages(ranked: DataFrame) -> DataFrame:
 
 def top_hashtags_within(top_ids: DataFrame, hashtags: DataFrame, links: DataFrame, k: int = 10) -> DataFrame:
     """The k heaviest tags over the distinct links of the given posts (``top_ids`` is small)."""
-    top_links = H.distinct_links(links.join(F.broadcast(top_ids), "tweet_id", "left_semi"))
+    top_links = H.distinct_links(links.join(top_ids, "tweet_id", "left_semi"))
     usage = top_links.groupBy("hashtag_id").agg(F.sum("count").alias("count"))
     return (
         hashtags.join(usage, "hashtag_id")

@@ -198,7 +198,6 @@ def stream_distinct_language_counts(
     work_dir: str,
     state_partitions: int | None = None,
     processing_time: str | None = None,
-    max_broadcast_ids: int = 1_000_000,
 ):
     """Distinct posts per language, each post under the language of its earliest message.
 
@@ -206,9 +205,8 @@ def stream_distinct_language_counts(
     twice and a message that turns out to be earlier moves its post to the right language.
     Each batch stores the current earliest message of the posts it touched; the count
     table's next version adds +1 under each touched post's language and -1 under the
-    language stored for it before (looked up by a semi-join on the batch's post ids,
-    broadcast when a count shows at most ``max_broadcast_ids``), so no batch re-aggregates
-    the whole history.
+    language stored for it before (looked up by a semi-join on the batch's post ids), so no
+    batch re-aggregates the whole history.
     """
     changes_path = os.path.join(work_dir, "first_messages")
     table_path = os.path.join(work_dir, "table")
@@ -228,7 +226,6 @@ def stream_distinct_language_counts(
             stored = sinks.read_batches(session, changes_path, FIRST_SCHEMA)
             current = stored.where(F.col("batch_id") == batch_id).drop("batch_id")
             ids = current.select("tweet_id")
-            ids = F.broadcast(ids) if ids.count() <= max_broadcast_ids else ids
             before = (
                 stored.where(F.col("batch_id") < batch_id)
                 .join(ids, "tweet_id", "left_semi")

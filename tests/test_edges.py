@@ -99,6 +99,13 @@ def test_integrity_checks_find_planted_violations(spark):
     assert clean.count() == 0
 
 
+def test_foreign_key_check_counts_rows_of_pairs_that_lack_both_parents(spark):
+    rows = [(99, 98, 1), (99, 98, 2), (None, 10, 1), (None, 98, 1), (1, 98, 3)]
+    l = spark.createDataFrame(rows, "tweet_id long, hashtag_id long, count long")
+    found = {tuple(r) for r in integrity.check_foreign_keys(fx.tweets(spark), fx.hashtags(spark), l).collect()}
+    assert found == {(99, 98, True, True, 2), (None, 10, True, False, 1), (None, 98, True, True, 1), (1, 98, False, True, 1)}
+
+
 def test_hashtag_text_usage_merges_trailing_spaces_not_case(spark):
     h = fx.hashtags(spark, fx.HASHTAGS + [(15, "Spark "), (16, None)])
     l = fx.links(spark, fx.LINKS + [(2, 15, None)])
