@@ -20,7 +20,8 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType
 from murmuration.operators.graph import connected_components
 from murmuration.sources.workspace import checkpoint
 
-from .tables import read_table
+from .numbering import store_with_keys
+from .tables import free_name, read_table
 from .words import chunks, hash_words, mix, window_hashes
 
 SIMILARITY = 0.8
@@ -136,17 +137,11 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     return pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
 
 
-def near_copy_classes(docs: DataFrame) -> DataFrame:
-    """``(doc_id, class_id)`` for every row of ``docs``; a class is named by its smallest id.
-
-    Two texts are linked when at least 0.8 of their five-word windows align; equal texts
-    are always in one class, and so are NULL, empty and blank texts. A shorter text is one
-    window. A class has the NULL id only if none of its rows has an id. Repeated rows are
-    copies of each other; other columns play no part.
-    """
+def _members(docs: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` of every row of ``docs``, with the ``component`` of near copies its text is in."""
     text = F.when(F.trim("text") != "", F.col("text")).otherwise("")
-    rows = docs.select("doc_id", F.unhex(F.md5(text)).alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
-    sketched = checkpoint(rows.select("doc_id", "text_key", sketch_texts("text").alias("sketches")))
+    rows = docs.select(*keys, F.unhex(F.md5(text)).alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
+    sketched = checkpoint(rows.select(*keys, "text_key", sketch_texts("text").alias("sketches")))
     texts = sketched.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("sketches").alias("sketches"))
     following = F.expr("transform(sketches, (s, i) -> struct(s as sketch, sketches[(i + 1) % size(sketches)] as next))")
     spread = texts.select(
@@ -166,20 +161,34 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     links = checkpoint(links)
     nodes = links.select(F.explode(F.array("u", "v")).alias("node")).distinct()
     classes = connected_components(nodes, links).withColumnRenamed("node", "text_key")
-    members = sketched.select("doc_id", "text_key").join(classes, "text_key", "left").select(
-        "doc_id", F.coalesce("component", "text_key").alias("component")
+    return sketched.select(*keys, "text_key").join(classes, "text_key", "left").select(
+        *keys, F.coalesce("component", "text_key").alias("component")
     )
+
+
+def near_copy_classes(docs: DataFrame) -> DataFrame:
+    """``(doc_id, class_id)`` for every row of ``docs``; a class is named by its smallest id.
+
+    Two texts are linked when at least 0.8 of their five-word windows align; equal texts
+    are always in one class, and so are NULL, empty and blank texts. A shorter text is one
+    window. A class has the NULL id only if none of its rows has an id. Repeated rows are
+    copies of each other; other columns play no part.
+    """
+    members = _members(docs, "doc_id")
     names = members.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     return members.join(names, "component").select("doc_id", "class_id")
 
 
 def keep_one_copy(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id names their class of near copies.
+    """One row of each class of near copies: the one with the smallest id, if any has an id.
 
-    Rows that repeat that id all stay, as do all rows of a class without any id.
+    Rows are told apart by a key of their own, so ids may be missing or occur on several texts.
     """
-    copies = near_copy_classes(docs).where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies.distinct(), F.col("doc_id").eqNullSafe(F.col("copy_id")), "left_anti")
+    key = free_name(docs, "_row")
+    stored = store_with_keys(docs, key)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("row"))).alias("first")
+    kept = _members(stored, "doc_id", key).groupBy("component").agg(first)
+    return stored.join(kept.select(F.col("first.row").alias(key)), key, "left_semi").select(*docs.columns)
 
 
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,10 +1,21 @@
-"""Gapless row numbers inside groups of any size."""
+"""Keys of single rows, and gapless row numbers inside groups of any size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from murmuration.sources.workspace import checkpoint
+
+
+def store_with_keys(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a stored table with a key of its own for every row, in the new column ``name``.
+
+    The key tells rows apart that share an id, have none or are equal. It is stored, as it
+    could differ each time it is computed.
+    """
+    return checkpoint(df.withColumn(name, F.monotonically_increasing_id()))
+
 
 def number_rows(df: DataFrame, group: str, keys: list[str], name: str) -> DataFrame:
     """Number the rows of each ``group`` from 0 without gaps, in the new column ``name``.
