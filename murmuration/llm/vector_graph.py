@@ -128,8 +128,9 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def build_index(vectors: DataFrame, nearest: int = NEAREST, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
-    """``(shard, embedding, ids, edges)``: every different vector with its graph neighbours.
+    """``(embedding, ids, shard, place, edges)``: every different vector with its graph neighbours.
 
+    ``edges`` holds the neighbours' places in the shard, so ``place`` is stored with them.
     Equal vectors share a node that lists their smallest ids, one more than a search
     returns, so that a query can leave itself out.
     """
@@ -141,12 +142,13 @@ def build_index(vectors: DataFrame, nearest: int = NEAREST, shard_vectors: int =
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sample(frac=1, random_state=len(rows)).reset_index(drop=True)
         points = with_norm_gap(np.stack(rows["embedding"].to_numpy()))
+        rows["place"] = np.arange(len(rows))
         rows["edges"] = list(build_graph(points))
         return rows
 
     placed = nodes.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int"))
     return checkpoint(
-        placed.groupBy("shard").applyInPandas(link, "embedding array<double>, ids array<long>, shard int, edges array<int>")
+        placed.groupBy("shard").applyInPandas(link, "embedding array<double>, ids array<long>, shard int, place int, edges array<int>")
     )
 
 
@@ -165,6 +167,7 @@ def search_index(index: DataFrame, queries: DataFrame, nearest: int = NEAREST, b
     def search(nodes: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if nodes.empty or asked.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        nodes = nodes.sort_values("place", ignore_index=True)  # rows arrive in any order
         vectors = np.stack(nodes["embedding"].to_numpy())
         points, edges, parts = with_norm_gap(vectors), np.stack(nodes["edges"].to_numpy()), []
         for i in range(0, len(asked), _BATCH):
