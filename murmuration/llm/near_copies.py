@@ -3,8 +3,9 @@
 A text is the sequence of its five-word windows, each labelled with how often it has
 occurred so far. A sketch takes the windows with the three smallest hashes and keeps them
 in text order, so two texts share it only if they hold the same windows in the same order.
-Texts that share one of several sketches are candidates; each is aligned with one text per
-shared sketch, and confirmed links are joined into classes.
+Texts that share one of several sketches are candidates. Each is first aligned with one text
+per shared sketch, and confirmed links are joined into classes. Then all candidates that are
+still in different classes are aligned, so no link between two classes is missed.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructType
 
 from murmuration.operators.graph import connected_components
 from murmuration.sources.workspace import checkpoint
@@ -27,6 +28,7 @@ from .words import chunks, hash_words, mix, window_hashes
 SIMILARITY = 0.8
 SKETCHES = 24
 MINIMA = 3
+BLOCK = 256  # texts that share a sketch meet in blocks of about this many
 _PLACES = np.uint64(2**24 - 1)
 _NONE = np.uint64(2**64 - 1)
 
@@ -99,16 +101,19 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> fl
     return share if share >= least else 0.0
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def sketch_texts(texts: pd.Series) -> pd.Series:
+@F.pandas_udf(StructType().add("windows", IntegerType()).add("sketches", ArrayType(LongType())))
+def sketch_texts(texts: pd.Series) -> pd.DataFrame:
+    """How many windows each text has, and its sketches."""
     rows: list[np.ndarray | list] = [[]] * len(texts)
+    windows = np.zeros(len(texts), np.int32)
     words = [plain(t) for t in texts]
     for i, j in chunks(words, 2_000_000):
         labels, begin = labelled_windows(words[i:j])
+        windows[i:j] = np.diff(begin)
         if len(labels):
             for k, row in zip(np.flatnonzero(np.diff(begin)), order_sketches(labels, begin).view(np.int64), strict=True):
                 rows[i + k] = row
-    return pd.Series(rows)
+    return pd.DataFrame({"windows": windows, "sketches": rows})
 
 
 @F.pandas_udf(DoubleType())
@@ -132,35 +137,114 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     pairs = None
     for keys in (["sketch"], ["sketch", "next"]):
         hubs = sketches.groupBy(*keys).agg(F.min("rank").alias("hub"), F.count("*").alias("texts")).where("texts > 1")
-        found = sketches.join(hubs, keys).select(F.col("rank.text").alias("u"), F.col("hub.text").alias("v")).where("u != v")
+        found = sketches.join(hubs, keys).withColumn("hub_windows", F.col("hub.windows")).where(
+            (F.col("rank.text") != F.col("hub.text")) & _similar_size("windows", "hub_windows")
+        ).select(F.col("rank.text").alias("u"), F.col("hub.text").alias("v"))
         pairs = found if pairs is None else pairs.unionByName(found)
     return pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
 
 
-def _members(docs: DataFrame, *keys: str) -> DataFrame:
-    """``keys`` of every row of ``docs``, with the ``component`` of near copies its text is in."""
-    text = F.when(F.trim("text") != "", F.col("text")).otherwise("")
-    rows = docs.select(*keys, F.unhex(F.md5(text)).alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
-    sketched = checkpoint(rows.select(*keys, "text_key", sketch_texts("text").alias("sketches")))
-    texts = sketched.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("sketches").alias("sketches"))
-    following = F.expr("transform(sketches, (s, i) -> struct(s as sketch, sketches[(i + 1) % size(sketches)] as next))")
-    spread = texts.select(
-        F.struct((-F.col("copies")).alias("copies"), F.col("text_key").alias("text")).alias("rank"), F.inline(following)
+def _similar_size(a: str, b: str) -> Column:
+    """Whether texts with ``a`` and ``b`` windows can be similar enough at all."""
+    return F.least(a, b) >= SIMILARITY / (1 + SIMILARITY) * (F.col(a) + F.col(b)) - 1e-9
+
+
+def link_classes(group: pd.DataFrame) -> pd.DataFrame:
+    """Links between different classes among texts that share a sketch.
+
+    Texts of one block meet each other, or those of another block. A pair that shares an
+    earlier sketch too is left to that one, and classes that are joined count as one.
+    """
+    texts, labels = [plain(t) for t in group["body"]], []
+    for i, j in chunks(texts, 2_000_000):
+        found, begin = labelled_windows(texts[i:j])
+        labels += [found[begin[k] : begin[k + 1]] for k in range(j - i)]
+    sizes = np.array([len(x) for x in labels])
+    first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    codes = np.unique(np.concatenate(labels), return_inverse=True)[1]
+    there = np.zeros(len(codes), np.int64)
+    classes, block = pd.factorize(group["component"])[0], group["own"].to_numpy()
+    earlier = np.stack(group["sketches"].to_numpy())[:, : int(group["place"].iloc[0])]
+    apart = group["low"].iloc[0] != group["high"].iloc[0]
+    keys, links = group["text"].to_numpy(), []
+    for i in range(len(group) - 1):
+        other = (classes != classes[i]) & ((block != block[i]) | (not apart))
+        other[: i + 1] = False
+        if not other.any():
+            continue
+        own = codes[first[i] : first[i] + sizes[i]]
+        there[own] = 1
+        common = np.add.reduceat(there[codes], first)  # no alignment is longer than this
+        there[own] = 0
+        other &= common >= SIMILARITY / (1 + SIMILARITY) * (sizes + sizes[i]) - 1e-9
+        for j in np.flatnonzero(other):
+            if classes[i] != classes[j] and not (earlier[i] == earlier[j]).any() and aligned_share(labels[i], labels[j]):
+                links.append((keys[i], keys[j]))
+                classes[classes == classes[j]] = classes[i]
+    return pd.DataFrame(links, columns=["u", "v"])
+
+
+def _links_across(texts: DataFrame, classes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links between texts that share a sketch but lie in different classes.
+
+    The texts of a sketch are cut into blocks and every two blocks meet in a group of their
+    own, so a common sketch is spread over many tasks.
+    """
+    placed = texts.join(classes, "text_key", "left").select(
+        F.col("text_key").alias("text"), F.coalesce("component", "text_key").alias("component"), "sketches",
+        F.posexplode("sketches").alias("place", "sketch"),
+    )
+    several = placed.groupBy("sketch").agg(
+        F.min("component").alias("a"), F.max("component").alias("b"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
+    ).where("a != b")
+    placed = checkpoint(placed.join(several.select("sketch", "blocks"), "sketch"))
+    bodies = rows.join(placed.select(F.col("text").alias("text_key")).distinct(), "text_key", "left_semi").groupBy("text_key").agg(
+        F.first("text").alias("body")
     )
-    pairs = checkpoint(_candidates(spread))
+    own = F.pmod(F.xxhash64("text"), F.col("blocks")).cast("int")
+    meet = placed.withColumn("own", own).join(bodies.withColumnRenamed("text_key", "text"), "text").withColumn(
+        "with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    ).withColumns({"low": F.least("own", "with"), "high": F.greatest("own", "with")})
+    return checkpoint(meet.drop("with", "blocks").groupBy("sketch", "low", "high").applyInPandas(link_classes, "u binary, v binary"))
+
+
+def _links(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``pairs`` whose texts, found in ``rows`` by their key, are similar."""
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("text_key")).distinct()
     bodies = checkpoint(
         rows.join(wanted, "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
     )
-    links = (
+    return checkpoint(
         pairs.join(bodies.select(F.col("text_key").alias("u"), F.col("text").alias("text_u")), "u")
         .join(bodies.select(F.col("text_key").alias("v"), F.col("text").alias("text_v")), "v")
         .withColumn("share", alignment("text_u", "text_v"))
         .where(F.col("share") >= SIMILARITY).select("u", "v")
     )
-    links = checkpoint(links)
+
+
+def _classes(links: DataFrame) -> DataFrame:
     nodes = links.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-    classes = connected_components(nodes, links).withColumnRenamed("node", "text_key")
+    return connected_components(nodes, links).withColumnRenamed("node", "text_key")
+
+
+def _members(docs: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` of every row of ``docs``, with the ``component`` of near copies its text is in."""
+    text = F.when(F.trim("text") != "", F.col("text")).otherwise("")
+    rows = docs.select(*keys, F.unhex(F.md5(text)).alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
+    sketched = checkpoint(rows.select(*keys, "text_key", sketch_texts("text").alias("sketched")).select(*keys, "text_key", "sketched.*"))
+    texts = sketched.groupBy("text_key").agg(
+        F.count("*").alias("copies"), F.first("windows").alias("windows"), F.first("sketches").alias("sketches")
+    )
+    following = F.expr("transform(sketches, (s, i) -> struct(s as sketch, sketches[(i + 1) % size(sketches)] as next))")
+    spread = texts.select(
+        F.struct((-F.col("copies")).alias("copies"), F.col("text_key").alias("text"), "windows").alias("rank"), "windows",
+        F.inline(following),
+    )
+    links = _links(checkpoint(_candidates(spread)), rows)
+    classes = checkpoint(_classes(links))
+    found = _links_across(texts, classes, rows)
+    if not found.isEmpty():
+        classes = _classes(links.unionByName(found))
     return sketched.select(*keys, "text_key").join(classes, "text_key", "left").select(
         *keys, F.coalesce("component", "text_key").alias("component")
     )
