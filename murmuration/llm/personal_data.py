@@ -29,10 +29,16 @@ PATTERNS = {
     "card": r"(?<![0-9]|[0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+# Tokens whose issuers give them a fixed beginning, at their real lengths.
+_ISSUED = (
+    r"(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}+|github_pat_[A-Za-z0-9_]{40,}+|glpat-[A-Za-z0-9_-]{20,}+"
+    r"|sk-[A-Za-z0-9_-]{20,}+|xox[abeprs]-[A-Za-z0-9-]{10,}+|AIza[A-Za-z0-9_-]{35})(?![A-Za-z0-9])"
+)
+_ISSUED_SIGN = "AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|sk-|xox|AIza"
 LOOSE = {
     "email": r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}+ ?[(\[]at[)\]] ?[A-Za-z0-9-]{1,63}+(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Za-z0-9-]{1,63}+)++",
     "phone": r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])",
-    "secret": r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,511}[0-9])[A-Za-z0-9_+/=-]{32,512}+",
+    "secret": r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{32,}+|(?<![A-Za-z0-9])" + _ISSUED,
 }
 
 # Words that announce each kind of span.
@@ -49,7 +55,7 @@ GAZETTEER = {
     "ip": r"^(?:[1-9]|[1-9][0-9]|1[0-9][0-9]|2[01][0-9]|22[0-3])\.",
     "card": r"^(?:3[47]|4|5[1-5]|2[2-7]|6)",
     "phone": r"^\(?[2-9]",
-    "secret": r"^(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|AKIA.*|gh[pousr]_.*|sk-.*)$",
+    "secret": rf"^(?:[0-9a-f]{{32}}|[0-9a-f]{{40}}|[0-9a-f]{{64}}|{_ISSUED})$",
 }
 VOTES = ["format", "gazetteer", "context", "digits"]
 ACCEPT = 0.9
@@ -104,15 +110,25 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _formed(kind: str, value: Column) -> Column:
+    """Whether a loose span is built like the real thing."""
+    if kind == "email":
+        return value.rlike(r"(?:\.|[(\[]dot[)\]]) ?[A-Za-z]{2,}$")
+    if kind == "phone":
+        return value.rlike(r"^\(?[2-9][0-9]{2}\)?[ .-][2-9]")
+    mixed = value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
+    return value.rlike(GAZETTEER[kind]) | mixed
+
+
 def _vote(yes: Column, no: Column | None = None) -> Column:
     """2 for yes, 0 for no, 1 for no opinion."""
     return F.when(yes, 2).when(F.lit(True) if no is None else no, 0).otherwise(1)
 
 
-def _with_votes(text: Column, kind: str, span: Column, strict: Column) -> Column:
+def _with_votes(text: Column, kind: str, span: Column, strict: Column, formed: Column) -> Column:
     value, before = span["value"], F.lower(F.substring(text, F.greatest(span["start"] - 29, F.lit(1)), F.least(span["start"], F.lit(30))))
     votes = [
-        _vote(strict),
+        _vote(formed),
         _vote(value.rlike(GAZETTEER[kind])),
         _vote(before.rlike(CONTEXT[kind]), before.rlike(r"isbn|order|version|[$€£]\s*$")),
         _vote(F.size(F.array_distinct(F.split(_digits(value), ""))) >= 4, F.lit(kind not in ("email", "secret"))),
@@ -124,7 +140,11 @@ def _with_votes(text: Column, kind: str, span: Column, strict: Column) -> Column
 
 
 def _judge(text: Column, kind: str, strict: bool) -> Callable[[Column], Column]:
-    return lambda span: _with_votes(text, kind, span, _valid(kind, span["value"]) if strict else F.lit(False))
+    def judge(span: Column) -> Column:
+        formed = (_valid if strict else _formed)(kind, span["value"])
+        return _with_votes(text, kind, span, formed if strict else F.lit(False), formed)
+
+    return judge
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
@@ -134,7 +154,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
     # A plain search for a sign that every match holds spares most texts the slower pattern.
     digit = text.rlike("[0-9]")
     signs = [F.contains(text, F.lit("@")), digit, digit, F.contains(text, F.lit("+"))]
-    signs += [F.contains(text, F.lit("at]")) | F.contains(text, F.lit("at)")), digit, digit]
+    signs += [F.contains(text, F.lit("at]")) | F.contains(text, F.lit("at)")), digit, digit | text.rlike(_ISSUED_SIGN)]
     values = {
         f"_v{i}": F.when(sign, F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(F.array().cast("array<string>"))
         for i, ((_, pattern, _), sign) in enumerate(zip(patterns, signs, strict=True))
