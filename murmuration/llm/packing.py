@@ -1,7 +1,7 @@
 """Packing documents into token-budget batches with little padding.
 
-Tokens are the UTF-8 bytes of the text, as byte-level models read it, plus one that ends
-the document. Dynamic programming over the histogram of all lengths picks the bucket
+Tokens are those of the byte-pair vocabulary that token counts use, plus one that ends the
+document. Dynamic programming over the histogram of all lengths picks the bucket
 lengths that give the least padding; inside a bucket, rows fill batches of a token budget.
 """
 
@@ -11,8 +11,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmuration.sources.workspace import checkpoint
+
 from .numbering import number_rows
 from .tables import read_table
+from .token_counts import token_ids
 
 WINDOW = 4096  # longest row; longer documents continue in further rows
 BUCKETS = 16
@@ -50,12 +53,13 @@ def best_buckets(counts: dict[int, int], buckets: int) -> list[int]:
 
 
 def pack_documents(
-    docs: DataFrame, window: int = WINDOW, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS, tokens: bool = False
+    docs: DataFrame, window: int = WINDOW, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS, tokens: bool = False,
+    vocabulary_path: str | None = None,
 ) -> DataFrame:
     """One row per piece of a document, placed in a batch.
 
     Returns ``doc_id, piece, start, length, bucket_length, batch, slot`` and, if asked
-    for, the piece's ``tokens`` as bytes (without the end token). A document longer than
+    for, the ids of the piece's ``tokens`` (without the end token). A document longer than
     ``window`` tokens is cut into full windows and a remainder. ``batch`` counts from 0
     inside its bucket; a batch holds at most ``batch_tokens`` tokens, padding included. A
     NULL or empty text is one row that holds the end token; repeated rows each get a
@@ -63,15 +67,15 @@ def pack_documents(
     """
     if batch_tokens < window:
         raise ValueError("batch_tokens must be at least window")
-    text = F.coalesce("text", F.lit(""))
-    pieces = docs.select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("_total"),
-        *([F.encode(text, "UTF-8").alias("_bytes")] if tokens else []),
+    encoded = docs.select("doc_id", token_ids(docs, vocabulary_path).alias("_ids"))
+    # Stored, as the texts would be encoded again for the histogram and for each numbering pass.
+    pieces = checkpoint(
+        encoded.select("doc_id", (F.size("_ids") + 1).cast("long").alias("_total"), *(["_ids"] if tokens else []))
     ).select("*", F.explode(F.expr(f"sequence(0L, (_total - 1) div {window})")).alias("piece"))
     start = F.col("piece") * window
     pieces = pieces.select(
         "doc_id", "piece", start.alias("start"), F.least(F.lit(window), F.col("_total") - start).cast("int").alias("length"),
-        *([F.expr(f"substring(_bytes, cast(piece * {window} + 1 as int), {window})").alias("tokens")] if tokens else []),
+        *([F.expr(f"slice(_ids, cast(piece * {window} + 1 as int), {window})").alias("tokens")] if tokens else []),
     )
     # At most `window` different lengths come to the driver.
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -87,5 +91,5 @@ def pack_documents(
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The batch and slot of every piece of every document."""
-    return pack_documents(read_table(spark, base_dir, "documents"))
+    """The tokens of every piece of every document, with their batch and slot."""
+    return pack_documents(read_table(spark, base_dir, "documents"), tokens=True)

@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import pandas as pd
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmuration.sources.workspace import job_dir
@@ -34,6 +34,20 @@ def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("counting", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def token_ids(docs: DataFrame, vocabulary_path: str | None = None) -> Column:
+    """The token ids of ``text`` in ``docs``; a NULL text has none. The path defaults as in ``count_tokens``."""
+    with open(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
+        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    @F.pandas_udf("array<int>")
+    def encode(texts: pd.Series) -> pd.Series:
+        encode_text = _encoding(vocabulary.value).encode_ordinary
+        return pd.Series([encode_text(t) if t else [] for t in texts], dtype=object)
+
+    # Spark would run a deterministic function again for each use of its result.
+    return encode.asNondeterministic()("text")
+
+
 def count_tokens(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     """``doc_id, source, lang, version, tokens`` of every row; a NULL text has no tokens.
 
