@@ -79,7 +79,8 @@ def mark_copies(docs: DataFrame, hash_all: bool = False) -> DataFrame:
         )
     )
     first = F.min(F.struct(-F.coalesce(chars, F.lit(0)), "doc_id", key))
-    groups = rows.where(shared).groupBy(full).agg(first.alias(best), F.count("*").alias(size)).where(F.col(size) > 1)
+    # Stored, so that Spark can split a group that holds many rows in the join below.
+    groups = checkpoint(rows.where(shared).groupBy(full).agg(first.alias(best), F.count("*").alias(size)).where(F.col(size) > 1))
     hashed = [F.col(full).alias("text_sha256")] if hash_all else []
     alone = [F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept")]
     together = [
