@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from murmuration import schemas
+from murmuration.sources.workspace import keep_unions_whole
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -38,6 +39,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     Filters and projections applied to the result reach the Parquet scan, so a query that
     needs two columns reads two columns.
     """
+    keep_unions_whole(spark)
     schema = schemas.TABLES.get(name)
     reader = spark.read
     if schema is not None:

@@ -26,6 +26,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
+def keep_unions_whole(spark: SparkSession) -> None:
+    """Make Spark shuffle the rows of a union before it groups or joins them.
+
+    Spark 4.1 skips that shuffle when all parts of the union are partitioned on the same
+    keys, even if adaptive execution has merged the partitions of only some parts. Groups
+    then fall apart, which showed as repeated rows. Every job that reads a table or stores
+    one switches this shortcut off for its session.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -35,6 +46,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     round, so plans stay short and a lost executor costs one round, not the whole loop.
     """
     spark = df.sparkSession
+    keep_unions_whole(spark)
     path = os.path.join(checkpoint_root(spark), "murmuration", "tables", uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
