@@ -32,10 +32,10 @@ def plain_trie(conversations):
         )
 
 
-def found(spark, conversations, **others):
+def found(spark, conversations, listed=None):
     rows = [(c, i, role, text, "x", 1) for c, turns in conversations.items() for i, (role, text) in enumerate(turns)]
     random.Random(1).shuffle(rows)
-    return sorted(map(tuple, prefix_trie(spark.createDataFrame(rows, SCHEMA), **others).collect()), key=str)
+    return sorted(map(tuple, prefix_trie(spark.createDataFrame(rows, SCHEMA), listed).collect()), key=str)
 
 
 def test_equals_a_plain_trie(spark):
@@ -57,6 +57,6 @@ def test_nulls_repeated_rows_and_order(spark):
 def test_conversations_without_turns(spark):
     listed = spark.createDataFrame([(4,), (1,), (4,), (None,)], "conv_id long")
     wanted = {1: [("user", "a")], 4: []}
-    assert found(spark, {1: [("user", "a")]}, conversations=listed) == sorted(plain_trie(wanted), key=str)
-    assert found(spark, {}, conversations=listed) == sorted(plain_trie({1: [], 4: []}), key=str)
+    assert found(spark, {1: [("user", "a")]}, listed) == sorted(plain_trie(wanted), key=str)
+    assert found(spark, {}, listed) == sorted(plain_trie({1: [], 4: []}), key=str)
     assert found(spark, {}) == []
