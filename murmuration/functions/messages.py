@@ -24,18 +24,39 @@ def value_text(value: Column | str = "value") -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def parse_tweet_message(value: Column | str = "value") -> Column:
-    """Parse a ``tweets`` message into a struct of its four fields, all as text.
+def _exact_numbers(text: Column) -> Column:
+    """JSON text with numbers that have a fraction or exponent written as strings.
+
+    Spark's parser would rewrite them: 1.50 as 1.5. The pattern walks over strings and
+    everything else between two numbers, and stops where a number can't be a value.
+    """
+    other = r'(?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+'
+    number = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+\-]?[0-9]++)?"
+    quoted = F.regexp_replace(text, rf"(?s)\G({other})({number})(?=\s*[,}}\]])", '$1"$2"')
+    return F.when(text.rlike(r"[:\[,]\s*-?[0-9]+[.eE]"), quoted).otherwise(text)
+
+
+def _message_objects(value: Column | str, fields: list[str]) -> Column:
+    """The message as an array of one struct of ``fields``, all as text; the struct may be NULL.
 
     Field names are matched exactly (``Language`` is not ``language``) and extra fields are
-    ignored. Anything that is not one JSON object gives a struct of NULLs, or NULL. The
-    parser stops after the first value of a text, so the text is read as an array's
-    content: more than one value, or text after the object, then shows.
+    ignored. Spark's parser stops after the first value of a text, so the text is read as
+    the first element of an array that a marker ends. The message is one valid object only
+    if it and the marker are all that the array holds. The marker depends on the text, so no
+    message can imitate it.
     """
+    schema = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in [*fields, "_end"]]))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    listed = F.concat(F.lit("["), value_text(value), F.lit("]"))
-    objects = F.from_json(listed, T.ArrayType(schemas.TWEET_MESSAGE_TEXT), strict)
-    return F.when(F.size(objects) == 1, F.get(objects, 0))
+    text = value_text(value)
+    mark = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), _exact_numbers(text), F.lit(',{"_end":"'), mark, F.lit('"}]'))
+
+    def only_object(found: Column) -> Column:
+        whole = (F.size(found) == 2) & (F.get(found, F.lit(1))["_end"] == mark)
+        return F.when(whole, F.get(found, F.lit(0)))
+
+    # Inside the array, the parsed text has a name and is computed once for all its uses.
+    return F.transform(F.array(F.from_json(listed, schema, strict)), only_object)
 
 
 def exact_long(text: Column) -> Column:
@@ -43,30 +64,30 @@ def exact_long(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
-def decode_tweet_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_tweet_messages(
+    messages: DataFrame, keep: list[str] | None = None, fields: list[str] = schemas.TWEET_MESSAGE_FIELDS
+) -> DataFrame:
     """Add the decoded post fields (``tweet_id`` as BIGINT) to raw topic rows.
 
     ``keep`` lists the message columns to carry along (default: partition, offset, timestamp).
+    All fields are NULL unless the value is one valid JSON object. Each message is parsed
+    once, however often its fields are used later.
     """
     keep = keep if keep is not None else ["partition", "offset", "timestamp"]
-    parsed = messages.select(*keep, parse_tweet_message("value").alias("m"))
-    return parsed.select(
-        *keep,
-        exact_long(F.col("m.tweet_id")).alias("tweet_id"),
-        F.col("m.tweet").alias("tweet"),
-        F.col("m.date_time").alias("date_time"),
-        F.col("m.language").alias("language"),
-    )
+    parsed = messages.select(*keep, F.inline_outer(_message_objects("value", fields)))
+    return parsed.select(*keep, *[exact_long(F.col(f)).alias(f) if f == "tweet_id" else F.col(f) for f in fields])
 
 
 def message_language(value: Column | str = "value") -> Column:
-    """Only the ``language`` field of a message; Catalyst prunes the parse to that field."""
-    return parse_tweet_message(value).getField("language")
+    """Only the ``language`` field of a message."""
+    return F.get(_message_objects(value, ["language"]), F.lit(0))["language"]
 
 
 def message_tweet_id(value: Column | str = "value") -> Column:
     """Only the exact ``tweet_id`` of a message, NULL when the message names no valid id."""
-    return exact_long(parse_tweet_message(value).getField("tweet_id"))
+    # A lone element, so that the field is computed once for the check and the conversion.
+    ids = F.transform(_message_objects(value, ["tweet_id"]), lambda m: exact_long(m["tweet_id"]))
+    return F.get(ids, F.lit(0))
 
 
 def encode_json(*cols: str | Column) -> Column:

@@ -82,14 +82,7 @@ def parse_post_time(dt: Column) -> Column:
 
 def plain_sql_time(dt: Column) -> Column:
     """The instant (UTC) of a ``YYYY-MM-DD HH:MM:SS`` value with no fraction; NULL otherwise."""
-    pattern = rf"^{_DATE} {_TIME}\z"
-    return F.when(
-        dt.rlike(pattern),
-        _utc(
-            _int(dt, pattern, 1), _int(dt, pattern, 2), _int(dt, pattern, 3),
-            _int(dt, pattern, 4), _int(dt, pattern, 5), F.regexp_extract(dt, pattern, 6).cast("decimal(16,6)"),
-        ),
-    )
+    return F.when(dt.rlike(rf"^{_DATE} {_TIME}\z"), F.concat(dt, F.lit("Z")).try_cast("timestamp"))
 
 
 def post_day(dt: Column) -> Column:

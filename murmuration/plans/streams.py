@@ -76,7 +76,7 @@ def stream_batch_reconciliation(spark: SparkSession, base_dir: str, work_dir: st
 
     streamed = stream_language_counts(spark, base_dir, work_dir).select("language", F.col("count").alias("streamed"))
     topic = tables.read_table(spark, base_dir, "tweet_messages")
-    counted = topic.groupBy(M.message_language("value").alias("language")).agg(F.count("*").alias("counted"))
+    counted = M.decode_tweet_messages(topic, [], ["language"]).groupBy("language").agg(F.count("*").alias("counted"))
     joined = streamed.join(counted, streamed["language"].eqNullSafe(counted["language"]), "full_outer")
     return joined.select(
         F.coalesce(streamed["language"], counted["language"]).alias("language"),

@@ -88,7 +88,7 @@ def latest_version(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def language_count_stream(messages: DataFrame) -> DataFrame:
     """Running message count per language (bytes; a missing field or bad message is NULL)."""
-    return messages.select(M.message_language("value").alias("language")).groupBy("language").agg(
+    return M.decode_tweet_messages(messages, [], ["language"]).groupBy("language").agg(
         F.count("*").alias("count")
     )
 
@@ -185,10 +185,8 @@ DISTINCT_SCHEMA = T.StructType([T.StructField("language", T.StringType()), T.Str
 
 def first_message_stream(messages: DataFrame) -> DataFrame:
     """Per valid post id, its earliest message by (timestamp, partition, offset), as state."""
-    ids = messages.select(
-        M.message_tweet_id("value").alias("tweet_id"),
-        F.struct("timestamp", "partition", "offset", M.message_language("value").alias("language")).alias("m"),
-    ).where(F.col("tweet_id").isNotNull())
+    decoded = M.decode_tweet_messages(messages, fields=["tweet_id", "language"]).where(F.col("tweet_id").isNotNull())
+    ids = decoded.select("tweet_id", F.struct("timestamp", "partition", "offset", "language").alias("m"))
     return ids.groupBy("tweet_id").agg(F.min("m").alias("first")).select("tweet_id", "first.*")
 
 
@@ -269,7 +267,7 @@ WINDOW_SCHEMA = T.StructType(
 
 def hourly_count_stream(messages: DataFrame, lateness: str | None = None, window: str = "1 hour") -> DataFrame:
     """Message count per (broker-time window, language); with ``lateness``, a watermark drops late rows."""
-    rows = messages.select("timestamp", M.message_language("value").alias("language"))
+    rows = M.decode_tweet_messages(messages, ["timestamp"], ["language"])
     if lateness:
         rows = rows.withWatermark("timestamp", lateness)
     counted = rows.groupBy(F.window("timestamp", window).alias("w"), "language").agg(F.count("*").alias("count"))

@@ -130,3 +130,36 @@ def test_timing_logs_split_into_blocks_keep_exact_line_numbers(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert sorted((r.line_no, r.line) for r in got) == [(i + 1, l) for i, l in enumerate(lines)]
+
+
+# Values made up for the test, many of them damaged on purpose.
+DAMAGED = [
+    '{"tweet_id":1}] junk', '{"tweet_id":1},{"tweet_id":2}', '{"tweet_id":1} {"tweet_id":2}', '{"tweet_id":1}]', '[{"tweet_id":1}]',
+    '{"tweet_id":1},{"_end":"1"}', '{"tweet_id":1', '{"tweet_id":01.5}', '{1.5:2}', '{"tweet_id":1.}', "{'tweet_id':1}", '{"tweet_id":NaN}',
+    '"text"', "5", "null", "", " ", '{"tweet":"a","language":1.5x}',
+]
+NUMBERS = [
+    ('{"tweet_id":7,"tweet":1.50,"date_time":1e2,"language":-0.0}', (7, "1.50", "1e2", "-0.0")),
+    ('{"tweet_id":"8","tweet":"a, 1.50, \\"2.0\\", 3.0]","date_time":12,"language":0.10}', (8, 'a, 1.50, "2.0", 3.0]', "12", "0.10")),
+    ('{"tweet_id":1.0,"tweet":true,"x":{"y":[1.50,2]},"language":"_end"}', (None, "true", None, "_end")),
+    (' {"tweet_id": 9 , "tweet": null}\n', (9, None, None, None)),
+]
+
+
+def test_only_one_whole_object_decodes_and_numbers_keep_their_text(spark):
+    values = [v.encode() for v in DAMAGED] + [v.encode() for v, _ in NUMBERS]
+    rows = ops.decode_tweet_messages(fx.messages(spark, values)).orderBy("offset").collect()
+    found = [(r.tweet_id, r.tweet, r.date_time, r.language) for r in rows]
+    assert found == [(None,) * 4] * len(DAMAGED) + [fields for _, fields in NUMBERS]
+
+
+def test_long_texts_with_escapes_and_numbers(spark):
+    text = '\\u00e9 1.5 "x" ' * 20_000
+    value = json.dumps({"tweet_id": 1, "tweet": text, "language": 2.5}).encode()
+    row = ops.decode_tweet_messages(fx.messages(spark, [value])).first()
+    assert (row.tweet_id, row.tweet, row.language) == (1, text, "2.5")
+
+
+def test_each_message_is_parsed_once(spark):
+    plan = ops.late_messages(fx.messages(spark, [b"{}"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
