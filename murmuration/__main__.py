@@ -18,6 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from murmuration.plans.registry import jobs
+from murmuration.streaming.jobs import StreamSource
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -27,6 +28,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--work-dir", help="state and output folder of a resumable job")
     parser.add_argument("--topics", help="topic folder root for publishing jobs")
+    parser.add_argument("--topic", help="topic a stream reads instead of the stored one: its folder, or its name in Kafka")
+    parser.add_argument("--topic-format", default="parquet", help="format of that topic, such as kafka")
+    parser.add_argument("--topic-option", action="append", default=[], metavar="KEY=VALUE", help="reader option of that topic; repeatable")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -49,6 +53,15 @@ def main(argv: list[str] | None = None) -> int:
             kwargs["cursor_dir"] = os.path.join(args.work_dir, "cursor")
     if args.topics and "topic_root" in params:
         kwargs["topic_root"] = args.topics
+    if args.topic:
+        if "topic" not in params:
+            parser.error(f"{args.job} reads no topic")
+        options = dict(option.split("=", 1) for option in args.topic_option)
+        if args.topic_format == "kafka":
+            options = {"subscribe": args.topic, "startingOffsets": "earliest"} | options
+        kwargs["topic"] = StreamSource(args.topic, args.topic_format, options)
+        if "publish_options" in params:
+            kwargs["publish_options"] = {k: v for k, v in options.items() if k.startswith("kafka.")}
     spark = SparkSession.builder.appName(f"murmuration-{args.job}").getOrCreate()
     result = fn(spark, args.tables, **kwargs)
     if args.out:

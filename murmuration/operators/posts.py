@@ -183,3 +183,10 @@ WITH t AS (SELECT DISTINCT tweet_id, date_time FROM tweets),
            END AS post_time FROM f)
 SELECT tweet_id, date_time, CASE WHEN post_time IS NOT NULL THEN form END AS format, post_time FROM p
 """
+
+# Messages per language once every post after the feed's first time has been published and read.
+LIVE_LANGUAGE_COUNTS_SQL = """
+SELECT language, count(*) AS count
+FROM (SELECT DISTINCT * FROM tweets WHERE date_time > '2000-01-01 00:00:00')
+GROUP BY language
+"""

@@ -78,7 +78,7 @@ def read_topic_stream(
             reader = reader.option("pathGlobFilter", file_pattern)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.load(path)
+    return reader.load() if fmt == "kafka" else reader.load(path)
 
 
 def with_topic(df: DataFrame, topic: str) -> DataFrame:

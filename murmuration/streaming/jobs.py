@@ -49,7 +49,7 @@ COUNT_SCHEMA = T.StructType([T.StructField("language", T.StringType()), T.Struct
 SMALL_STATE_PARTITIONS = 8
 
 
-def _run(
+def run_stream(
     stream: DataFrame,
     sink,
     checkpoint: str,
@@ -141,7 +141,7 @@ def stream_language_counts(
         table.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
 
     sink = sinks.BatchFolderSink(updates_path, after=materialise)
-    query = _run(
+    query = run_stream(
         language_count_stream(source.read(spark)),
         sink,
         os.path.join(work_dir, "checkpoint"),
@@ -241,7 +241,7 @@ def stream_distinct_language_counts(
         table.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
 
     sink = sinks.BatchFolderSink(changes_path, after=materialise)
-    query = _run(
+    query = run_stream(
         first_message_stream(source.read(spark)),
         sink,
         os.path.join(work_dir, "checkpoint"),
@@ -303,7 +303,7 @@ def stream_hourly_language_counts(
         table.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
 
     sink = sinks.BatchFolderSink(updates_path, after=materialise)
-    query = _run(
+    query = run_stream(
         hourly_count_stream(source.read(spark), lateness),
         sink,
         os.path.join(work_dir, "checkpoint"),
@@ -396,7 +396,7 @@ def ingest_tweet_messages(
     the snapshot written under ``posts/``), keyed by the message's (timestamp, partition,
     offset), so the result does not depend on batch boundaries, order or replays.
     """
-    query = _run(source.read(spark), IngestSink(work_dir), os.path.join(work_dir, "checkpoint"), "append", None, processing_time)
+    query = run_stream(source.read(spark), IngestSink(work_dir), os.path.join(work_dir, "checkpoint"), "append", None, processing_time)
     if processing_time:
         return query
     posts_path = os.path.join(work_dir, "posts")
@@ -442,7 +442,7 @@ def stream_tweet_feed(
         unique = batch.dropDuplicates(["tweet_id"])
         return M.encode_tweet_message(unique).select(F.lit("tweets").alias("topic"), "value")
 
-    query = _run(posts, sinks.BatchFolderSink(out, prepare=prepare), os.path.join(work_dir, "checkpoint"), "append", None, processing_time)
+    query = run_stream(posts, sinks.BatchFolderSink(out, prepare=prepare), os.path.join(work_dir, "checkpoint"), "append", None, processing_time)
     if processing_time:
         return query
     return sinks.read_batches(spark, out, T.StructType([T.StructField("topic", T.StringType()), T.StructField("value", T.BinaryType())])).drop("batch_id")
