@@ -28,6 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--work-dir", help="state and output folder of a resumable job")
     parser.add_argument("--topics", help="topic folder root for publishing jobs")
+    parser.add_argument("--logs", help="folder of timing logs to read instead of the stored lines")
     parser.add_argument("--topic", help="topic a stream reads instead of the stored one: its folder, or its name in Kafka")
     parser.add_argument("--topic-format", default="parquet", help="format of that topic, such as kafka")
     parser.add_argument("--topic-option", action="append", default=[], metavar="KEY=VALUE", help="reader option of that topic; repeatable")
@@ -53,6 +54,8 @@ def main(argv: list[str] | None = None) -> int:
             kwargs["cursor_dir"] = os.path.join(args.work_dir, "cursor")
     if args.topics and "topic_root" in params:
         kwargs["topic_root"] = args.topics
+    if args.logs:
+        kwargs["logs"] = args.logs
     if args.topic:
         if "topic" not in params:
             parser.error(f"{args.job} reads no topic")

@@ -69,6 +69,33 @@ def slowest_batches(lines: DataFrame, n: int = 10) -> DataFrame:
     return finite_timings(lines).orderBy(F.desc("seconds"), "log_file", "line_no").limit(n)
 
 
+def batch_time_trend(lines: DataFrame, block: int = 1 << 20) -> DataFrame:
+    """Per consumer run: its batches, their mean seconds, and whether they get slower.
+
+    Runs append to the same log, so a new one starts wherever the batch id does not rise.
+    ``slope`` is the least-squares slope of seconds over batch id, NULL for a single line. Logs
+    are read in blocks of ``block`` lines: each block looks up the last batch id before it
+    and how many runs started before it, so a long log is spread over many tasks.
+    """
+    kept = finite_timings(lines).withColumn("block", F.floor(F.col("line_no") / block))
+    blocks = Window.partitionBy("log_file").orderBy("block")
+    inside = Window.partitionBy("log_file", "block").orderBy("line_no")
+    last = kept.groupBy("log_file", "block").agg(F.max_by("batch_id", "line_no").alias("last"))
+    last = last.select("log_file", "block", F.lag("last").over(blocks).alias("last_before"))
+    before = F.coalesce(F.lag("batch_id").over(inside), "last_before")
+    marked = kept.join(last, ["log_file", "block"]).withColumn("starts", (before.isNull() | (F.col("batch_id") <= before)).cast("long"))
+    earlier = marked.groupBy("log_file", "block").agg(F.sum("starts").alias("starts"))
+    earlier = earlier.select("log_file", "block", F.coalesce(F.sum("starts").over(blocks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("runs_before"))
+    numbered = marked.withColumn("run", F.sum("starts").over(inside)).join(earlier, ["log_file", "block"])
+    return numbered.groupBy("log_file", (F.col("run") + F.col("runs_before")).alias("run_no")).agg(
+        F.min("batch_id").alias("first_batch"),
+        F.max("batch_id").alias("last_batch"),
+        F.count("*").alias("batches"),
+        F.avg("seconds").alias("mean_seconds"),
+        F.regr_slope("seconds", "batch_id").alias("slope"),
+    )
+
+
 PARSE_TIMING_LINES_SQL = r"""
 WITH s AS (SELECT log_file, line_no, string_split(regexp_replace(line, '^\s+|\s+$', '', 'g'), ':') AS p FROM timing_lines),
      w AS (SELECT log_file, line_no,
@@ -96,3 +123,10 @@ TIMING_SUMMARY_PER_LOG_SQL = (
 )
 
 SLOWEST_BATCHES_SQL = "SELECT * FROM (" + FINITE_TIMINGS_SQL + ") ORDER BY seconds DESC, log_file, line_no LIMIT 10"
+
+BATCH_TIME_TREND_SQL = (
+    "WITH k AS (SELECT *, lag(batch_id) OVER (PARTITION BY log_file ORDER BY line_no) AS before FROM (" + FINITE_TIMINGS_SQL + ")), "
+    "r AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR batch_id <= before) OVER (PARTITION BY log_file ORDER BY line_no) AS run_no FROM k) "
+    "SELECT log_file, run_no, min(batch_id) AS first_batch, max(batch_id) AS last_batch, count(*) AS batches, avg(seconds) AS mean_seconds, "
+    "CASE WHEN count(*) > 1 THEN regr_slope(seconds, batch_id) END AS slope FROM r GROUP BY log_file, run_no"
+)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmuration import schemas
-from murmuration.operators import counts, hashtags, integrity, messages, posts, timings
+from murmuration.operators import counts, hashtags, integrity, messages, posts, progress, timings
 from murmuration.sources import tables, workspace
 
 
@@ -277,28 +277,39 @@ def quarantine_bad_messages(spark: SparkSession, base_dir: str, out_dir: str | N
 # Timing logs ---------------------------------------------------------------------------
 
 
-def timing_series(spark: SparkSession, base_dir: str) -> DataFrame:
+def _timing_lines(spark: SparkSession, base_dir: str, logs: str | None) -> DataFrame:
+    """The lines of all log files in the folder ``logs``, or else the stored ones."""
+    return timings.read_timing_logs(spark, logs) if logs else tables.read_table(spark, base_dir, "timing_lines")
+
+
+def timing_series(spark: SparkSession, base_dir: str, logs: str | None = None) -> DataFrame:
     """Timing log lines parsed into (batch id, seconds); malformed lines dropped."""
-    (tl,) = _read(spark, base_dir, "timing_lines")
-    return timings.timing_series(tl)
+    return timings.timing_series(_timing_lines(spark, base_dir, logs))
 
 
-def parse_timing_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def parse_timing_lines(spark: SparkSession, base_dir: str, logs: str | None = None) -> DataFrame:
     """Every timing log line with its batch id and seconds, NULL where unreadable."""
-    (tl,) = _read(spark, base_dir, "timing_lines")
-    return timings.parse_timing_lines(tl)
+    return timings.parse_timing_lines(_timing_lines(spark, base_dir, logs))
 
 
-def timing_summary_per_log(spark: SparkSession, base_dir: str) -> DataFrame:
+def timing_summary_per_log(spark: SparkSession, base_dir: str, logs: str | None = None) -> DataFrame:
     """Per timing log: batches, runs, total, mean, median, minimum and maximum seconds."""
-    (tl,) = _read(spark, base_dir, "timing_lines")
-    return timings.timing_summary_per_log(tl)
+    return timings.timing_summary_per_log(_timing_lines(spark, base_dir, logs))
 
 
-def slowest_batches(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+def slowest_batches(spark: SparkSession, base_dir: str, n: int = 10, logs: str | None = None) -> DataFrame:
     """The n slowest micro-batches across all timing logs."""
-    (tl,) = _read(spark, base_dir, "timing_lines")
-    return timings.slowest_batches(tl, n)
+    return timings.slowest_batches(_timing_lines(spark, base_dir, logs), n)
+
+
+def batch_time_trend(spark: SparkSession, base_dir: str, logs: str | None = None) -> DataFrame:
+    """Per consumer run in the timing logs: whether its micro-batches get slower."""
+    return timings.batch_time_trend(_timing_lines(spark, base_dir, logs))
+
+
+def stream_count_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per micro-batch and partition: how far the language count trails the topic."""
+    return progress.stream_count_lag(tables.read_table(spark, base_dir, "batch_progress"))
 
 
 # Integrity, deletes, de-duplication ----------------------------------------------------

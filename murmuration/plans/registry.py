@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from murmuration.plans import analytics, batch, paging, publishing, streams
+from murmuration.plans import analytics, batch, loading, paging, publishing, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -15,7 +15,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Job name -> ``(spark, tables_dir) -> DataFrame``; the name is the function's own name."""
     found: dict[str, Job] = {}
-    for module in (batch, publishing, paging, streams, analytics):
+    for module in (batch, loading, publishing, paging, streams, analytics):
         for name, fn in vars(module).items():
             if not inspect.isfunction(fn) or fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from murmuration.plans.feeds import filter_after_cursor
 from murmuration.sources import tables, workspace
-from murmuration.streaming import jobs, live
+from murmuration.streaming import jobs, live, trending
 
 
 def topic_source(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> jobs.StreamSource:
@@ -112,3 +112,11 @@ def live_language_counts(
     live.publish_posts(posts, f"{wd}/publisher", topic.path, topic.fmt, publish_options)
     live.consume_posts(spark, topic, f"{wd}/consumer")
     return live.live_counts(spark, f"{wd}/consumer")
+
+
+def stream_trending_hashtags(
+    spark: SparkSession, base_dir: str, work_dir: str | None = None, topic: jobs.StreamSource | None = None
+) -> DataFrame:
+    """Every hour, the ten hashtags used by the most posts of the last 24 hours."""
+    wd = workspace.job_dir(spark, "stream_trending_hashtags", work_dir)
+    return trending.stream_trending_hashtags(spark, topic or topic_source(spark, base_dir), wd)

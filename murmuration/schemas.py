@@ -74,6 +74,17 @@ DELETE_REQUESTS = T.StructType(
     ]
 )
 
+BATCH_PROGRESS = T.StructType(
+    [
+        T.StructField("run_id", T.StringType(), False),
+        T.StructField("report_no", T.LongType(), False),
+        T.StructField("batch_id", T.LongType(), False),
+        T.StructField("reported_at", T.TimestampType(), False),
+        T.StructField("end_offset", T.StringType(), True),
+        T.StructField("latest_offset", T.StringType(), True),
+    ]
+)
+
 # Message on the ``tweets`` topic, read with every field as text: a JSON number then
 # arrives as its own JSON text, so a 64-bit id is converted exactly afterwards.
 TWEET_MESSAGE_FIELDS = ["tweet_id", "tweet", "date_time", "language"]
@@ -88,6 +99,7 @@ TABLES = {
     "language_counts": LANGUAGE_COUNTS,
     "count_updates": COUNT_UPDATES,
     "delete_requests": DELETE_REQUESTS,
+    "batch_progress": BATCH_PROGRESS,
 }
 
 # Declared column limits of the relational post and hashtag tables.

@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from murmuration import schemas
 from murmuration.functions import messages as M
+from murmuration.operators.ordering import number_rows
 from murmuration.sources import sinks
-from murmuration.sources.workspace import checkpoint
 from murmuration.streaming import jobs
 
 TOPIC = "tweets"
@@ -39,27 +39,14 @@ def _completed_runs(spark: SparkSession, folder: str) -> int:
     return runs
 
 
-def _with_offsets(posts: DataFrame, next_offsets: DataFrame, partitions: int) -> DataFrame:
+def with_offsets(posts: DataFrame, next_offsets: DataFrame, partitions: int = PARTITIONS) -> DataFrame:
     """``posts`` dealt over the topic's partitions, with offsets that go on from ``next_offsets``.
 
-    Offsets follow post time and id. The posts are sorted into ranges that are numbered side
-    by side, each from where the ranges before it end.
+    Offsets follow post time and id inside each partition.
     """
-    ordered = checkpoint(
-        posts.withColumn("partition", F.pmod(F.xxhash64("tweet_id"), F.lit(partitions)).cast("int"))
-        .repartitionByRange("date_time", "tweet_id")
-        .withColumn("range", F.spark_partition_id())
-    )
-    before = Window.partitionBy("partition").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        ordered.groupBy("partition", "range").count()
-        .select("partition", "range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("skipped"))
-        .join(next_offsets, "partition", "left")
-        .select("partition", "range", (F.col("skipped") + F.coalesce("next_offset", F.lit(0))).alias("start"))
-    )
-    inside = Window.partitionBy("partition", "range").orderBy("date_time", "tweet_id")
-    placed = ordered.withColumn("place", F.row_number().over(inside) - 1).join(starts, ["partition", "range"])
-    return placed.withColumn("offset", F.col("start") + F.col("place")).drop("range", "place", "start")
+    dealt = posts.withColumn("partition", F.pmod(F.xxhash64("tweet_id"), F.lit(partitions)).cast("int"))
+    numbered = number_rows(dealt, ["date_time", "tweet_id"], "offset", ["partition"]).join(next_offsets, "partition", "left")
+    return numbered.withColumn("offset", F.col("offset") + F.coalesce("next_offset", F.lit(0))).drop("next_offset")
 
 
 def publish_posts(
@@ -84,7 +71,7 @@ def publish_posts(
         sent = spark.read.schema(OUTBOX).parquet(outbox).where(F.col("run") < run)
         new = new.join(sent.select("tweet_id"), "tweet_id", "left_anti")
         ended = spark.read.schema(POSITION).parquet(positions).groupBy("partition").agg(F.max("next_offset").alias("next_offset"))
-    numbered = _with_offsets(new, ended, partitions)
+    numbered = with_offsets(new, ended, partitions)
     value = M.encode_json("tweet_id", "tweet", "date_time", "language").alias("value")
     rows = numbered.select("tweet_id", F.lit(TOPIC).alias("topic"), "partition", "offset", F.current_timestamp().alias("timestamp"), value)
     path = f"{outbox}/run={run}"

@@ -22,6 +22,7 @@ TABLES = [
     "language_counts",
     "count_updates",
     "delete_requests",
+    "batch_progress",
 ]
 
 
