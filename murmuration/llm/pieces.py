@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from .tables import read_table, replace_columns
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-_MEMORY = 400_000  # remembered words and piece pairs per Python worker
+_MEMORY = 200_000  # remembered words per Python worker, each of at most 64 characters
 
 
 class Transducer:
@@ -49,62 +51,113 @@ class Transducer:
         inner_space = any(SPACE in p.lstrip(SPACE) for p in self.pieces)
         line = "" if any("\n" in p for p in self.pieces) else "\n"
         self.parts = re.compile(".+" if inner_space else f"[{SPACE}]*[^{SPACE}{line}]+|[{SPACE}]+|\n+", re.DOTALL)
-        self.paths: dict[str, list[int]] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
-
-    def _merged(self, text: str) -> list[str]:
-        """``text`` after joining the neighbours that form the cheapest piece, again and again."""
-        parts = list(text)
-        while True:
-            joined = [(self.pieces[a + b][1], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.pieces]
-            if not joined:
-                return parts
-            i = min(joined)[1]
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        self.paths: dict[str, array] = {}
+        self.halves: dict[str, tuple[str, str] | None] = {}
+
+    def _halves(self, piece: str) -> tuple[str, str] | None:
+        """The two parts whose merge completes ``piece``; None for a character or if merging never gives it."""
+        if piece not in self.halves:
+            parts, last = list(piece), None
+            while len(parts) > 1:
+                joined = [(self.pieces[a + b][1], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.pieces]
+                if not joined:
+                    last = None
+                    break
+                i = min(joined)[1]
+                last = parts[i], parts[i + 1]
+                parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            self.halves[piece] = last
+        return self.halves[piece]
 
     def _may_follow(self, left: str, right: str) -> bool:
-        pair = (left, right)
-        if pair not in self.pairs:
-            if len(self.pairs) >= _MEMORY:
-                self.pairs.clear()
-            self.pairs[pair] = self._merged(left + right) == [left, right]
-        return self.pairs[pair]
-
-    def _path(self, text: str) -> list[int]:
-        """The cheapest path through the lattice of ``text``."""
-        n, pieces, beginnings, merges = len(text), self.pieces, self.beginnings, self.merges
-        # For each place: cost of the best path to it, where its last arc began, and the arc's piece.
-        best: list[tuple[float, int, str] | None] = [(0.0, 0, "")] + [None] * n
-        for i in range(n):
-            here = best[i]
-            if here is None:
-                continue
-            cost, _, last = here
-            if text[i] not in pieces:
-                best[i + 1] = (cost, i, "")
-            for j in range(i + 1, n + 1):
-                arc = text[i:j]
+        """Whether merging the joined text of two pieces gives both back.
+
+        The merges that built the pieces are undone from the last to the first. Before each
+        was done, the parts at the border lay side by side; if they form a piece that was
+        due earlier, they would have been merged across the border.
+        """
+        due, on_right = float("inf"), False
+        while True:
+            across = self.pieces.get(left + right)
+            if across and (across[1] < due or (across[1] == due and on_right)):
+                return False
+            of_left, of_right = self._halves(left), self._halves(right)
+            if (len(left) > 1 and not of_left) or (len(right) > 1 and not of_right):
+                return False
+            if of_left and (not of_right or self.pieces[left][1] > self.pieces[right][1]):
+                due, on_right, left = self.pieces[left][1], False, of_left[1]
+            elif of_right:
+                due, on_right, right = self.pieces[right][1], True, of_right[0]
+            else:
+                return True
+
+    def _arcs(self, text: str, start: int) -> list[str]:
+        """The character at ``start`` and the pieces that begin there, shortest first."""
+        arcs, pieces, beginnings = [text[start]], self.pieces, self.beginnings
+        if text[start] in beginnings:
+            for end in range(start + 2, len(text) + 1):
+                arc = text[start:end]
                 if arc not in beginnings:
                     break
-                if arc not in pieces:
-                    continue
-                total, there = cost + pieces[arc][1], best[j]
-                # Merging leaves one path to each place, so the first one found there is it.
-                if there is None if merges else there is None or total < there[0]:
-                    if not merges or not last or self._may_follow(last, arc):
-                        best[j] = (total, i, arc)
-        ids: list[int] = []
-        while n:
-            _, start, arc = best[n]
-            if arc:
+                if arc in pieces:
+                    arcs.append(arc)
+        return arcs
+
+    def _only_path(self, text: str) -> list[str]:
+        """The one path of a byte-pair model, searched depth first with the longest arcs first.
+
+        Only one path leads to each place, so a place that can't be left is never tried again.
+        """
+        path: list[str] = []
+        left: dict[int, list[str]] = {}
+        closed, at = set(), 0
+        while at < len(text):
+            if at not in left:
+                left[at] = self._arcs(text, at)
+            arcs = left[at]
+            while arcs:
+                arc = arcs.pop()
+                if at + len(arc) not in closed and (not path or self._may_follow(path[-1], arc)):
+                    path.append(arc)
+                    at += len(arc)
+                    break
+            else:
+                closed.add(at)
+                at -= len(path.pop())
+        return path
+
+    def _cheapest_path(self, text: str) -> list[str]:
+        """The path with the least total cost; a character in no piece costs nothing."""
+        # For each place: cost of the best path to it, and where its last arc began.
+        best: list[tuple[float, int] | None] = [(0.0, 0)] + [None] * len(text)
+        for i in range(len(text)):
+            if best[i] is None:
+                continue
+            for arc in self._arcs(text, i):
+                if arc not in self.pieces or best[i + len(arc)] is None or best[i][0] + self.pieces[arc][1] < best[i + len(arc)][0]:
+                    best[i + len(arc)] = (best[i][0] + self.pieces.get(arc, (0, 0.0))[1], i)
+        path, end = [], len(text)
+        while end:
+            path.append(text[best[end][1] : end])
+            end = best[end][1]
+        return path[::-1]
+
+    def _path(self, text: str) -> array:
+        """The ids along the best path through the lattice of ``text``."""
+        ids = array("i")
+        for arc in self._only_path(text) if self.merges else self._cheapest_path(text):
+            if arc in self.pieces:
                 ids.append(self.pieces[arc][0])
             else:
-                ids += [self.bytes.get(b, self.unknown) for b in reversed(text[start:n].encode())] if self.bytes else [self.unknown]
-            n = start
-        return ids[::-1]
+                ids.extend([self.bytes.get(b, self.unknown) for b in arc.encode()] if self.bytes else [self.unknown])
+        return ids
 
     def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
+        return self.encode_compact(text).tolist()
+
+    def encode_compact(self, text: str) -> array:
+        """The ids of ``text`` as 32-bit numbers."""
+        ids = array("i")
         for part in self.parts.findall(self.normalise(text)):
             path = self.paths.get(part)
             if path is None:
@@ -149,7 +202,8 @@ def encode_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
         fst = compiled(model.value)
-        return pd.Series([None if t is None else fst.encode(t) for t in texts], dtype=object)
+        # As 32-bit numbers a batch's ids take about as much memory as its texts.
+        return pd.Series([None if t is None else np.array(fst.encode_compact(t), np.int32) for t in texts], dtype=object)
 
     # Spark would run a deterministic function again for each use of its result.
     return replace_columns(docs, ["ids"]).withColumn("ids", encode.asNondeterministic()("text"))

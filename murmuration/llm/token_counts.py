@@ -12,6 +12,7 @@ import base64
 import os
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,8 +42,9 @@ def token_ids(docs: DataFrame, vocabulary_path: str | None = None) -> Column:
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        encode_text = _encoding(vocabulary.value).encode_ordinary
-        return pd.Series([encode_text(t) if t else [] for t in texts], dtype=object)
+        encode_text = _encoding(vocabulary.value).encode_to_numpy
+        # As 32-bit numbers a batch's ids take about as much memory as its texts.
+        return pd.Series([encode_text(t or "", disallowed_special=()).astype(np.int32) for t in texts], dtype=object)
 
     # Spark would run a deterministic function again for each use of its result.
     return encode.asNondeterministic()("text")
