@@ -67,7 +67,7 @@ def pack_documents(
     """
     if batch_tokens < window:
         raise ValueError("batch_tokens must be at least window")
-    encoded = docs.select("doc_id", token_ids(docs, vocabulary_path).alias("_ids"))
+    encoded = token_ids(docs.select("doc_id", "text"), "_ids", vocabulary_path).withColumn("_ids", F.coalesce("_ids", F.array().cast("array<int>")))
     # Stored, as the texts would be encoded again for the histogram and for each numbering pass.
     pieces = checkpoint(
         encoded.select("doc_id", (F.size("_ids") + 1).cast("long").alias("_total"), *(["_ids"] if tokens else []))

@@ -13,15 +13,17 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 from sentencepiece import sentencepiece_model_pb2
 
+from .batches import map_column
 from .tables import read_table, replace_columns
 
 MODEL = "piece_bpe_32k.model"
@@ -199,26 +201,17 @@ def encode_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """
     model = docs.sparkSession.sparkContext.broadcast(_model(model_path))
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    def encoder() -> Callable[[str], np.ndarray]:
         fst = compiled(model.value)
-        # As 32-bit numbers a batch's ids take about as much memory as its texts.
-        return pd.Series([None if t is None else np.array(fst.encode_compact(t), np.int32) for t in texts], dtype=object)
+        return lambda text: np.array(fst.encode_compact(text), np.int32)
 
-    # Spark would run a deterministic function again for each use of its result.
-    return replace_columns(docs, ["ids"]).withColumn("ids", encode.asNondeterministic()("text"))
+    return map_column(replace_columns(docs, ["ids"]), "text", "ids", ArrayType(IntegerType()), encoder)
 
 
 def decode_ids(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     """``rows`` with ``decoded``, the text of ``ids``; NULL ids give a NULL text."""
     model = rows.sparkSession.sparkContext.broadcast(_model(model_path))
-
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        fst = compiled(model.value)
-        return pd.Series([None if x is None else fst.decode(x.tolist()) for x in ids], dtype=object)
-
-    return replace_columns(rows, ["decoded"]).withColumn("decoded", decode("ids"))
+    return map_column(replace_columns(rows, ["decoded"]), "ids", "decoded", StringType(), lambda: compiled(model.value).decode)
 
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,16 +10,20 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from murmuration.sources.workspace import job_dir
 
+from .batches import map_column
 from .tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -35,19 +39,25 @@ def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("counting", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def token_ids(docs: DataFrame, vocabulary_path: str | None = None) -> Column:
-    """The token ids of ``text`` in ``docs``; a NULL text has none. The path defaults as in ``count_tokens``."""
-    with open(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+def _vocabulary(spark: SparkSession, path: str | None) -> tuple[str, Broadcast]:
+    """The vocabulary's file name, and its content for the executors."""
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    with open(path, "rb") as file:
+        return os.path.basename(path), spark.sparkContext.broadcast(file.read())
+
+
+def token_ids(docs: DataFrame, name: str, vocabulary_path: str | None = None) -> DataFrame:
+    """``doc_id`` and, as ``name``, the token ids of ``text``; a NULL text has NULL ids.
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        encode_text = _encoding(vocabulary.value).encode_to_numpy
-        # As 32-bit numbers a batch's ids take about as much memory as its texts.
-        return pd.Series([encode_text(t or "", disallowed_special=()).astype(np.int32) for t in texts], dtype=object)
+    The path defaults as in ``count_tokens``.
+    """
+    _, vocabulary = _vocabulary(docs.sparkSession, vocabulary_path)
+
+    def encoder() -> Callable[[str], np.ndarray]:
+        encode = _encoding(vocabulary.value).encode_to_numpy
+        return lambda text: encode(text, disallowed_special=()).astype(np.int32)
 
-    # Spark would run a deterministic function again for each use of its result.
-    return encode.asNondeterministic()("text")
+    return map_column(docs, "text", name, ArrayType(IntegerType()), encoder, ["doc_id"])
 
 
 def count_tokens(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
@@ -56,16 +66,14 @@ def count_tokens(docs: DataFrame, vocabulary_path: str | None = None) -> DataFra
     ``version`` is the vocabulary's file name. The path defaults to the byte-level
     vocabulary in the folder TOKENIZER_DIR names.
     """
-    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    with open(path, "rb") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+    version, vocabulary = _vocabulary(docs.sparkSession, vocabulary_path)
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
         encode = _encoding(vocabulary.value).encode_ordinary
         return pd.Series([0 if not t else len(encode(t)) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", "source", "lang", F.lit(os.path.basename(path)).alias("version"), count("text").alias("tokens"))
+    return docs.select("doc_id", "source", "lang", F.lit(version).alias("version"), count("text").alias("tokens"))
 
 
 def commit_batch(root: str, batch: int, changes: DataFrame) -> None:
