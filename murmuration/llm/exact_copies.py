@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from murmuration.sources.workspace import checkpoint
 
+from .bit_filter import bit_table, mark_members
 from .numbering import store_with_keys
 from .tables import free_name, read_table, replace_columns
 
 START = 64
-_WORDS = 1 << 17
 _SPACES = " \n\t\r\x0b\x0c"
 _RESULT = ["keep_id", "group_size", "kept"]
 
@@ -29,25 +29,6 @@ def without_spaces(text: Column) -> Column:
     return bare
 
 
-def _bit(length: str, start: str) -> tuple[Column, Column]:
-    """The table row and the bit in it that stand for a group."""
-    code = F.xxhash64(length, start)
-    place = F.pmod(F.shiftrightunsigned(code, 20), F.lit(64)).cast("int")
-    return F.pmod(code, F.lit(_WORDS)), F.call_function("shiftleft", F.lit(1).cast("long"), place)
-
-
-def _shared_groups(measured: DataFrame, length: str, start: str) -> DataFrame:
-    """A bit for every ``(length, start)`` that several rows have, 64 to a row.
-
-    The table has at most 131,072 rows however many groups there are. Groups that share a
-    bit with others only cause a full hash too many, so on huge inputs most texts are
-    hashed, still without a shuffle.
-    """
-    word, bit = _bit(length, start)
-    groups = measured.groupBy(length, start).count().where("count > 1")
-    return groups.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-
-
 def mark_copies(docs: DataFrame, hash_all: bool = False) -> DataFrame:
     """Say for every row of ``docs`` which document stays of those with an equal text.
 
@@ -65,17 +46,13 @@ def mark_copies(docs: DataFrame, hash_all: bool = False) -> DataFrame:
     measured = docs.withColumn(bare, without_spaces(F.col("text"))).withColumns(
         {length: F.length(bare), start: F.xxhash64(F.left(F.col(bare), F.lit(START)))}
     )
-    filled = checkpoint(_shared_groups(measured, length, start))
-    word, bits = free_name(docs, "_word"), free_name(docs, "_bits")
-    row, bit = _bit(length, start)
-    in_group = F.coalesce(F.col(bits).bitwiseAND(bit) != 0, F.lit(False))
+    # On huge inputs most texts get a full hash, still without a shuffle.
+    several = bit_table(measured.groupBy(length, start).count().where("count > 1"), [length, start])
     text_hash = F.sha2(bare, 256)
     rows = checkpoint(
-        measured.withColumn(word, row)
-        .join(F.broadcast(filled.toDF(word, bits)), word, "left")
-        .select(
-            *others, F.length("text").alias(chars), F.monotonically_increasing_id().alias(key), in_group.alias(shared),
-            (text_hash if hash_all else F.when(in_group, text_hash)).alias(full),
+        mark_members(measured, [length, start], several, shared).select(
+            *others, F.length("text").alias(chars), F.monotonically_increasing_id().alias(key), shared,
+            (text_hash if hash_all else F.when(F.col(shared), text_hash)).alias(full),
         )
     )
     first = F.min(F.struct(-F.coalesce(chars, F.lit(0)), "doc_id", key))
