@@ -229,7 +229,7 @@ def _classes(links: DataFrame) -> DataFrame:
 
 def _members(docs: DataFrame, *keys: str) -> DataFrame:
     """``keys`` of every row of ``docs``, with the ``component`` of near copies its text is in."""
-    text = F.when(F.trim("text") != "", F.col("text")).otherwise("")
+    text = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.col("text")).otherwise("")
     rows = docs.select(*keys, F.unhex(F.md5(text)).alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     sketched = checkpoint(rows.select(*keys, "text_key", sketch_texts("text").alias("sketched")).select(*keys, "text_key", "sketched.*"))
     texts = sketched.groupBy("text_key").agg(
