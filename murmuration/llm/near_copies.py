@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 from murmuration.operators.graph import connected_components
 from murmuration.sources.workspace import checkpoint
 
+from .bit_filter import bit_table, mark_members
 from .numbering import store_with_keys
 from .tables import free_name, read_table
 from .words import chunks, hash_words, mix, window_hashes
@@ -29,6 +30,7 @@ SIMILARITY = 0.8
 SKETCHES = 24
 MINIMA = 3
 BLOCK = 256  # texts that share a sketch meet in blocks of about this many
+LEAST_SHARED = 2  # of the 24 sketches; long texts at the limit share 12 on average, and fewer than 2 once in 600,000 pairs
 _PLACES = np.uint64(2**24 - 1)
 _NONE = np.uint64(2**64 - 1)
 
@@ -184,28 +186,39 @@ def link_classes(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["u", "v"])
 
 
-def _links_across(texts: DataFrame, classes: DataFrame, rows: DataFrame) -> DataFrame:
-    """Links between texts that share a sketch but lie in different classes.
+def _links_across(texts: DataFrame, shared: DataFrame, classes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links between texts that share sketches but lie in different classes.
 
     The texts of a sketch are cut into blocks and every two blocks meet in a group of their
-    own, so a common sketch is spread over many tasks.
+    own, so a common sketch is spread over many tasks. Sketches meet first; a text follows
+    only where it shares ``LEAST_SHARED`` of them with a text of another class.
     """
-    placed = texts.join(classes, "text_key", "left").select(
-        F.col("text_key").alias("text"), F.coalesce("component", "text_key").alias("component"), "sketches",
-        F.posexplode("sketches").alias("place", "sketch"),
-    )
-    several = placed.groupBy("sketch").agg(
-        F.min("component").alias("a"), F.max("component").alias("b"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
+    placed = shared.select(F.col("rank.text").alias("text"), "windows", "sketch", "place").join(
+        classes.withColumnRenamed("text_key", "text"), "text", "left"
+    ).withColumn("component", F.coalesce("component", "text"))
+    several = placed.withColumn("class", F.xxhash64("component")).groupBy("sketch").agg(
+        F.min("class").alias("a"), F.max("class").alias("b"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
     ).where("a != b")
-    placed = checkpoint(placed.join(several.select("sketch", "blocks"), "sketch"))
-    bodies = rows.join(placed.select(F.col("text").alias("text_key")).distinct(), "text_key", "left_semi").groupBy("text_key").agg(
+    placed = placed.join(several.select("sketch", "blocks"), "sketch").join(
+        texts.select(F.col("text_key").alias("text"), "sketches"), "text"
+    ).withColumn("own", F.pmod(F.xxhash64("text"), F.col("blocks")).cast("int"))
+    meet = checkpoint(
+        placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("own", "with"), "high": F.greatest("own", "with")}).drop("with", "blocks")
+    )
+    group = ["sketch", "low", "high"]
+    other = meet.select(*[F.col(c).alias(f"e_{c}") for c in (*group, "component", "own", "windows", "sketches")])
+    partner = (
+        (F.col("sketch") == F.col("e_sketch")) & (F.col("low") == F.col("e_low")) & (F.col("high") == F.col("e_high"))
+        & (F.col("component") != F.col("e_component")) & ((F.col("low") == F.col("high")) | (F.col("own") != F.col("e_own")))
+        & _similar_size("windows", "e_windows") & (F.size(F.array_intersect("sketches", "e_sketches")) >= LEAST_SHARED)
+    )
+    meet = checkpoint(meet.join(other, partner, "left_semi"))
+    bodies = rows.join(meet.select(F.col("text").alias("text_key")).distinct(), "text_key", "left_semi").groupBy("text_key").agg(
         F.first("text").alias("body")
     )
-    own = F.pmod(F.xxhash64("text"), F.col("blocks")).cast("int")
-    meet = placed.withColumn("own", own).join(bodies.withColumnRenamed("text_key", "text"), "text").withColumn(
-        "with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    ).withColumns({"low": F.least("own", "with"), "high": F.greatest("own", "with")})
-    return checkpoint(meet.drop("with", "blocks").groupBy("sketch", "low", "high").applyInPandas(link_classes, "u binary, v binary"))
+    meet = meet.join(bodies.withColumnRenamed("text_key", "text"), "text")
+    return checkpoint(meet.groupBy(*group).applyInPandas(link_classes, "u binary, v binary"))
 
 
 def _links(pairs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -232,17 +245,20 @@ def _members(docs: DataFrame, *keys: str) -> DataFrame:
     text = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.col("text")).otherwise("")
     rows = docs.select(*keys, F.unhex(F.md5(text)).alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     sketched = checkpoint(rows.select(*keys, "text_key", sketch_texts("text").alias("sketched")).select(*keys, "text_key", "sketched.*"))
-    texts = sketched.groupBy("text_key").agg(
+    texts = checkpoint(sketched.groupBy("text_key").agg(
         F.count("*").alias("copies"), F.first("windows").alias("windows"), F.first("sketches").alias("sketches")
-    )
-    following = F.expr("transform(sketches, (s, i) -> struct(s as sketch, sketches[(i + 1) % size(sketches)] as next))")
+    ))
+    # Few sketches occur in several texts. The others are left out by a filter of fixed size.
+    repeated = texts.select(F.explode("sketches").alias("sketch")).groupBy("sketch").count().where("count > 1")
+    following = F.expr("transform(sketches, (s, i) -> struct(i as place, s as sketch, sketches[(i + 1) % size(sketches)] as next))")
     spread = texts.select(
         F.struct((-F.col("copies")).alias("copies"), F.col("text_key").alias("text"), "windows").alias("rank"), "windows",
         F.inline(following),
     )
-    links = _links(checkpoint(_candidates(spread)), rows)
+    shared = checkpoint(mark_members(spread, ["sketch"], bit_table(repeated, ["sketch"]), "repeated").where("repeated").drop("repeated"))
+    links = _links(checkpoint(_candidates(shared)), rows)
     classes = checkpoint(_classes(links))
-    found = _links_across(texts, classes, rows)
+    found = _links_across(texts, shared, classes, rows)
     if not found.isEmpty():
         classes = _classes(links.unionByName(found))
     return sketched.select(*keys, "text_key").join(classes, "text_key", "left").select(
