@@ -156,8 +156,10 @@ def search_index(index: DataFrame, queries: DataFrame, nearest: int = NEAREST, b
     """``(query_id, rank, vec_id, score)``: each query's nearest vectors other than itself.
 
     Queries meet every shard in blocks, so a task holds one shard and one block. Scores are
-    inner products in double precision; ties go to the smaller id.
+    inner products in double precision; ties go to the smaller id. A repeated query is
+    answered once; if its rows differ, the smallest vector asks.
     """
+    queries = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     shards = index.agg(F.max("shard")).first()[0]
     schema = "query_id long, vec_id long, score double"
     if shards is None:
@@ -174,10 +176,12 @@ def search_index(index: DataFrame, queries: DataFrame, nearest: int = NEAREST, b
             ids = asked["query_id"].to_numpy()[i : i + _BATCH]
             wanted = np.stack(asked["query"].to_numpy()[i : i + _BATCH])
             flat = np.column_stack([wanted, np.zeros(len(wanted))]).astype(np.float32)
-            found = beam_search(points, edges, flat, BEAM)[:, : nearest + 1]
-            score = (vectors[found] * wanted[:, None, :]).sum(axis=2)
+            found = beam_search(points, edges, flat, BEAM)
+            score = np.einsum("qbd,qd->qb", vectors[found], wanted)
+            last = max(found.shape[1] - nearest - 1, 0)
+            row, place = np.nonzero(score >= np.partition(score, last, axis=1)[:, last : last + 1])  # with all ties
             parts.append(pd.DataFrame({
-                "query_id": np.repeat(ids, found.shape[1]), "vec_id": nodes["ids"].to_numpy()[found.ravel()], "score": score.ravel(),
+                "query_id": ids[row], "vec_id": nodes["ids"].to_numpy()[found[row, place]], "score": score[row, place],
             }).explode("vec_id"))
         rows = pd.concat(parts)
         rows = rows[rows["vec_id"] != rows["query_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
