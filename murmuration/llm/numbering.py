@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from murmuration.sources.workspace import checkpoint
 
+from .tables import free_name
+
+BUCKETS = 256
+
 
 def store_with_keys(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a stored table with a key of its own for every row, in the new column ``name``.
@@ -20,22 +24,22 @@ def store_with_keys(df: DataFrame, name: str) -> DataFrame:
 def number_rows(df: DataFrame, group: str, keys: list[str], name: str) -> DataFrame:
     """Number the rows of each ``group`` from 0 without gaps, in the new column ``name``.
 
-    A group is cut into hash buckets of its ``keys``, as many as the session has shuffle
-    partitions, so a group that holds most rows is still numbered by many tasks. The
-    position of a row is its place in its bucket plus the sizes of the buckets before it;
-    the order therefore looks random but is the same in every run.
+    A group is cut into ``BUCKETS`` hash buckets of its ``keys``, so a group that holds most
+    rows is still numbered by many tasks. The position of a row is its place in its bucket
+    plus the sizes of the buckets before it; the order therefore looks random but is the
+    same in every run.
     """
-    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df = df.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
-    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bucket, place, offset = (free_name(df, n) for n in ("_bucket", "_place", "_offset"))
+    df = df.withColumn(bucket, F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)))
+    before = Window.partitionBy(group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        df.groupBy(group, "_bucket").count()
-        .select(group, "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+        df.groupBy(group, bucket).agg(F.count("*").alias(offset))
+        .select(group, bucket, F.coalesce(F.sum(offset).over(before), F.lit(0)).alias(offset))
     )
-    inside = Window.partitionBy(group, "_bucket").orderBy(*keys)
+    inside = Window.partitionBy(group, bucket).orderBy(*keys)
     return (
-        df.withColumn("_place", F.row_number().over(inside) - 1)
-        .join(offsets, [group, "_bucket"])
-        .withColumn(name, F.col("_place") + F.col("_offset"))
-        .drop("_bucket", "_place", "_offset")
+        df.withColumn(place, F.row_number().over(inside) - 1)
+        .join(offsets, [group, bucket])
+        .withColumn(name, F.col(place) + F.col(offset))
+        .drop(bucket, place, offset)
     )

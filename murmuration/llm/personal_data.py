@@ -226,7 +226,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     classifier accepts them and no strict span overlaps. A NULL text has no spans; repeated
     rows get the same spans. An existing ``spans`` column is replaced.
     """
-    docs = _candidates(replace_columns(docs, ["spans", "_found"]))
+    docs = replace_columns(docs, ["spans"])
+    # All columns travel in one, so that none can clash with the working columns.
+    docs = _candidates(docs.select("text", F.struct(*docs.columns).alias("row")))
     found = docs.select(F.explode("_found").alias("f")).groupBy("f.kind", "f.votes").count()
     # One row for each kind and vote pattern: a few hundred at most.
     score = train_classifier({(r["kind"], r["votes"]): float(r["count"]) for r in found.collect()})
@@ -240,7 +242,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         F.array_sort(F.filter("_found", keep)),
         lambda s: F.struct(F.get(F.array(*map(F.lit, KINDS)), s["kind"]).alias("kind"), s["start"], s["end"], s["strict"]),
     )
-    return docs.withColumn("spans", spans).drop("_found")
+    return docs.select("row.*", spans.alias("spans"))
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -248,7 +250,7 @@ def redact(docs: DataFrame) -> DataFrame:
 
     Overlapping spans become one, named after the first. Texts without spans stay as they are.
     """
-    found = find_personal_data(docs.withColumnRenamed("spans", "_own_spans") if "spans" in docs.columns else docs)
+    found = find_personal_data(docs.select("text", F.struct(*docs.columns).alias("row")))
 
     def merge(done: Column, s: Column) -> Column:
         last = F.get(done, F.size(done) - 1)
@@ -267,8 +269,8 @@ def redact(docs: DataFrame) -> DataFrame:
 
     rest = F.substring("text", F.get("_merged", F.size("_merged") - 1)["end"] + 1, F.length("text"))
     text = F.concat(F.array_join(F.transform("_merged", piece), ""), rest)
-    clean = found.withColumn("text", F.when(F.col("_merged").isNotNull(), text).otherwise(F.col("text"))).drop("_merged", "spans")
-    return clean.withColumnRenamed("_own_spans", "spans")
+    clean = F.when(F.col("_merged").isNotNull(), text).otherwise(F.col("text"))
+    return found.select(*[clean.alias(c) if c.lower() == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table, replace_columns
+from .tables import free_name, read_table, replace_columns
 from .words import SHINGLE, chunks, hash_words, mix
 
 MIN_WORDS = 10
@@ -116,9 +116,10 @@ def judge_repetition(
         return measure(["" if t is None else t for t in texts])
 
     names = [c.split()[0] for c in MEASURES.split(", ")]
-    docs = replace_columns(docs, [*names, "base_failed", "kept", "_measures"])
+    docs = replace_columns(docs, [*names, "base_failed", "kept"])
+    found = free_name(docs, "_measures")
     # Spark would run a deterministic function once more for each filter on its result.
-    measured = docs.withColumn("_measures", measures.asNondeterministic()("text")).select(*docs.columns, "_measures.*")
+    measured = docs.withColumn(found, measures.asNondeterministic()("text")).select(*docs.columns, f"{found}.*")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > max_percent * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (F.col("longest_repeat") <= max_longest)

@@ -57,7 +57,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, key: str = "doc_id")
         raise ValueError("shards must be at least 1")
     docs = replace_columns(docs, ["shard", "slot", "grown_shard"])
     # All other columns only break ties among equal keys.
-    keys = [key, *[c for c, kind in docs.dtypes if c != key and not kind.startswith(("map", "variant"))]]
+    keys = [key, *[c for c, kind in docs.dtypes if c != key and "map<" not in kind and "variant" not in kind]]
     placed = docs.withColumn("shard", jump_hash(F.col(key), shards))
     return number_rows(placed, "shard", keys, "slot").withColumn("grown_shard", jump_hash(F.col(key), shards + 1))
 
