@@ -7,9 +7,9 @@ totals. Two ways to apply them:
 * ``add``     -- the emitted value is added to the stored one (right for per-batch deltas;
                  on running totals it over-counts, as an additive sink does).
 
-Either way a batch delivered twice is applied once: updates are stored one folder per
-``(run_id, batch_id)`` and a replay overwrites its own folder, so the table, read as an
-aggregate over the folders, is unchanged by replays and by row order.
+Either way a batch delivered twice is applied once: updates are stored with their run and
+batch ids and a replay replaces the earlier delivery, so the table, read as an
+aggregate over all batches, is unchanged by replays and by row order.
 """
 
 from __future__ import annotations

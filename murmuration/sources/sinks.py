@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +56,26 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         raise
 
 
+def store_delivery(rows: DataFrame, path: str, batch_keys: list[str]) -> DataFrame:
+    """Store ``rows``, which may hold many batches, in one new folder; returns the rows of all stored batches.
+
+    ``batch_keys`` name a batch. One that was delivered before counts as delivered last, so
+    delivering it again changes nothing. The number of folders grows with the deliveries,
+    not with the batches.
+    """
+    spark, schema = rows.sparkSession, rows.schema
+    stored = T.StructType([*schema.fields, T.StructField("delivery", T.LongType())])
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    last = None
+    if location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location):
+        last = spark.read.schema(stored).parquet(path).agg(F.max("delivery")).first()[0]
+    delivery = 0 if last is None else last + 1
+    rows.write.mode("overwrite").parquet(os.path.join(path, f"delivery={delivery}"))
+    newest = F.max("delivery").over(Window.partitionBy(*batch_keys))
+    every = spark.read.schema(stored).parquet(path).withColumn("newest", newest)
+    return every.where("delivery = newest").select(*schema.names)
+
+
 def latest_by_key(batches: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
     """Per key, the values from the highest batch id that lists it (``replace`` upsert)."""
     latest = F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v")
