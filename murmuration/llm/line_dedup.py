@@ -2,22 +2,26 @@
 
 A line is the set of its five-word windows. Lines whose sets have a Jaccard similarity of
 at least 0.8 must share one of their rarest windows, so only lines that do are compared. A
-line goes if an earlier one, by document id and place, is equal or that similar. Text is
-only handled by Spark's own functions.
+line goes if an earlier one, by document id and place, is equal or that similar.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from murmuration.sources.workspace import checkpoint
 
 from .bit_filter import bit_table, mark_members
 from .tables import free_name, read_table
+from .words import chunks, hash_words, window_hashes
 
 SIMILARITY = 0.8
-SHINGLE = 5
 _BUCKETS = 16_384
 
 
@@ -32,45 +36,71 @@ def _lines(texts: DataFrame) -> DataFrame:
     ).withColumn("line_key", F.xxhash64("line"))
 
 
-def _windows(line: Column) -> Column:
-    """The different hashes of a line's five-word windows; a shorter line is one window."""
-    # Few lines hold other white space than blanks, and replacing it costs more than all the rest.
-    blanks = F.when(line.rlike(r"[\t\r\f\x0B]"), F.translate(line, "\t\r\f\x0b", "    ")).otherwise(line)
-    words = F.transform(F.filter(F.split(blanks, " "), lambda w: w != ""), lambda w: F.xxhash64(w))
+@F.arrow_udf(ArrayType(LongType()))
+def _windows(lines: pa.Array) -> pa.Array:
+    """The different hashes of each line's five-word windows; a shorter line is one window."""
+    return _as_lists(*_different_windows(lines))
+
 
-    def window(w: Column, i: Column) -> Column:
-        return F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE)])
+def _different_windows(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The different windows of all lines, in the order of the lines, and how many each line has."""
+    texts = [line.encode("utf-8", "replace") for line in lines.to_pylist()]
+    found, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for i, j in chunks(texts, 1_000_000):
+        windows, begin = window_hashes(*hash_words(texts[i:j]))
+        line = np.repeat(np.arange(j - i), np.diff(begin))
+        order = np.lexsort((windows, line))
+        windows, line = windows[order], line[order]
+        new = np.ones(len(windows), bool)
+        new[1:] = (windows[1:] != windows[:-1]) | (line[1:] != line[:-1])
+        found.append(windows[new])
+        sizes.append(np.bincount(line[new], minlength=j - i))
+    return np.concatenate(found).view(np.int64), np.concatenate(sizes)
 
-    # The array around the words lets Spark compute them once for all windows.
-    def windows(w: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - SHINGLE, F.lit(0))), lambda i: window(w, i))
 
-    return F.array_distinct(F.flatten(F.transform(F.array(words), windows)))
+def _as_lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
 
-def _rarity(lines: DataFrame) -> Column:
-    """A lookup table from hash bucket to how common the windows in it are.
+def _rarity(lines: DataFrame) -> np.ndarray:
+    """How common the windows of each hash bucket are, over all lines.
 
-    One different line in eight is counted, chosen by its hash. A common window stands out from the rare ones that share
-    its bucket. Any fixed order of windows gives right results; this one keeps common
-    windows out of the comparison.
+    A common window stands out from the rare ones that share its bucket. Any fixed order of
+    windows gives right results; this one keeps common windows out of the comparison.
     """
-    some = lines.where(F.pmod("line_key", F.lit(8)) == 0)
-    counts = some.select(F.explode(_windows(F.col("line"))).alias("w")).groupBy(F.pmod("w", F.lit(_BUCKETS)).alias("b")).count()
-    seen = {r["b"]: r["count"] for r in counts.collect()}  # at most _BUCKETS rows
-    usual = max(1, sorted(seen.values())[len(seen) // 2]) if seen else 1
-    ranks = ",".join(str(min(4 * seen.get(b, 0) // usual, 9999)) for b in range(_BUCKETS))
-    return F.split(F.lit(ranks), ",").cast("array<long>")
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(_BUCKETS, np.int64)
+        for batch in batches:
+            seen += np.bincount(_different_windows(batch.column(0))[0] & (_BUCKETS - 1), minlength=_BUCKETS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(_BUCKETS)), pa.array(seen)], names=["b", "n"])
+
+    counts = lines.select("line").mapInArrow(count, "b long, n long").groupBy("b").agg(F.sum("n").alias("n"))
+    seen = np.zeros(_BUCKETS, np.int64)
+    for row in counts.where("n > 0").collect():  # at most _BUCKETS rows
+        seen[row["b"]] = row["n"]
+    usual = int(np.median(seen[seen > 0])) if seen.any() else 1
+    return np.minimum(4 * seen // max(1, usual), 9999)
 
-def _from_rarest(line: Column, rarity: Column) -> Column:
-    """The line's windows from the rarest to the most common, as numbers in that order."""
 
-    def place(w: Column) -> Column:
-        common = F.get(rarity, F.pmod(w, F.lit(_BUCKETS)).cast("int"))
-        return F.shiftleft(common, 48).bitwiseOR(F.shiftrightunsigned(w, 16))
+def _rarest(rarity: np.ndarray) -> Callable[[Column], Column]:
+    """A function of a line: how many windows it has, and the rarest that a similar line must share one of.
+
+    The windows come from the rarest to the most common, as numbers in that order.
+    """
+
+    @F.arrow_udf(StructType().add("n", IntegerType()).add("prefix", ArrayType(LongType())))
+    def rarest(lines: pa.Array) -> pa.Array:
+        windows, sizes = _different_windows(lines)
+        places = (rarity[windows & (_BUCKETS - 1)] << 48) | (windows.view(np.uint64) >> np.uint64(16)).view(np.int64)
+        places = places[np.lexsort((places, np.repeat(np.arange(len(sizes)), sizes)))]
+        kept = sizes - np.ceil(sizes * SIMILARITY - 1e-9).astype(np.int64) + 1
+        at = np.arange(len(places)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        prefix = _as_lists(places[at < np.repeat(kept, sizes)], kept)
+        return pa.StructArray.from_arrays([pa.array(sizes.astype(np.int32)), prefix], names=["n", "prefix"])
 
-    return F.sort_array(F.transform(_windows(line), place))
+    return rarest
 
 
 def _parity(shift: int) -> Column:
@@ -86,10 +116,8 @@ def _parity(shift: int) -> Column:
 def _later_matches(docs: DataFrame, first: DataFrame) -> DataFrame:
     """``line_key`` of each line that is similar to an earlier line with other text."""
     rarity = _rarity(_lines(docs))
-    lines = _lines(docs).withColumn("windows", _from_rarest(F.col("line"), rarity))
-    size = F.size("windows")
-    prefix = F.slice("windows", F.lit(1), (size - F.ceil(size * SIMILARITY - 1e-9) + 1).cast("int"))
-    index = lines.select("line_key", size.alias("n"), F.posexplode(prefix).alias("place", "window"))
+    lines = _lines(docs).select("line_key", _rarest(rarity)(F.col("line")).alias("rarest"))
+    index = lines.select("line_key", "rarest.n", F.posexplode("rarest.prefix").alias("place", "window"))
     same = Window.partitionBy("window")
     shared = checkpoint(
         index.withColumn("other", F.min("line_key").over(same) != F.max("line_key").over(same)).where("other")

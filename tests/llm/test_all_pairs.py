@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from murmuration.llm import line_dedup, near_copies
 
 
@@ -55,3 +58,11 @@ def test_similar_texts_share_a_class(spark):
                 parent = [low if p == high else p for p in parent]
     assert classes == dict(enumerate(parent))
     assert len(set(parent)) < len(texts) - 40
+
+
+def test_every_line_counts_when_windows_are_ranked(spark):
+    lines = spark.createDataFrame([(" ".join(f"w{i}x{k}" for k in range(5)),) for i in range(400)], "line string")
+    lines = lines.withColumn("line_key", F.xxhash64("line"))
+    ranks = line_dedup._rarity(lines)
+    counted = lines.select(F.explode(line_dedup._windows("line")).alias("w")).select(F.pmod("w", F.lit(len(ranks))).alias("b")).distinct()
+    assert sorted(r.b for r in counted.collect()) == np.flatnonzero(ranks).tolist()
