@@ -1,11 +1,13 @@
 """Trending hashtags: for every hour, the tags that most posts of the last 24 hours use.
 
 Each post counts once, by its earliest message. When an earlier one arrives late, the post
-moves to its hour, and only the hours that this touches are ranked again.
+moves to its hour, and only the hours that this touches are ranked again. Earliest messages
+are looked up in the stored batches, so the stream itself keeps no state in memory.
 """
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,6 +21,7 @@ from murmuration.streaming import jobs
 
 HOURS = 24
 TOP = 10
+USES_PER_TASK = 50_000
 FIRST = "tweet_id long, timestamp timestamp, partition int, offset long, tags array<string>"
 USES = "hour timestamp, hashtag string, posts long"
 RANKING = "window_end timestamp, rank int, hashtag string, posts long"
@@ -28,8 +31,12 @@ def first_messages(messages: DataFrame) -> DataFrame:
     """Each post's earliest valid message with its position and different tags."""
     decoded = M.decode_tweet_messages(messages, fields=["tweet_id", "tweet"]).where("tweet_id is not null")
     tags = F.coalesce(F.array_distinct(hashtags_in(F.col("tweet"))), F.array().cast("array<string>")).alias("tags")
+    return _earliest(decoded.select("tweet_id", "timestamp", "partition", "offset", tags))
+
+
+def _earliest(messages: DataFrame) -> DataFrame:
     first = F.min(F.struct("timestamp", "partition", "offset", "tags")).alias("first")
-    return decoded.select("tweet_id", "timestamp", "partition", "offset", tags).groupBy("tweet_id").agg(first).select("tweet_id", "first.*")
+    return messages.groupBy("tweet_id").agg(first).select("tweet_id", "first.*")
 
 
 def hourly_uses(first: DataFrame, sign: int = 1) -> DataFrame:
@@ -44,8 +51,13 @@ def _window_ends(hour: str) -> Column:
 
 
 def rank_hours(uses: DataFrame) -> DataFrame:
-    """The ten tags with the most posts in the 24 hours before each full hour; ties by the tag's bytes."""
-    windows = uses.select(_window_ends("hour").alias("window_end"), "hashtag", "posts")
+    """The ten tags with the most posts in the 24 hours before each full hour; ties by the tag's bytes.
+
+    An hour's uses fall into 24 windows. Each task counts the windows of some tags only, and
+    passes on its best ones, so its memory doesn't grow with the table.
+    """
+    tasks = max(1, math.ceil(uses.count() / USES_PER_TASK))
+    windows = uses.repartition(tasks, "hashtag").select(_window_ends("hour").alias("window_end"), "hashtag", "posts")
     totals = windows.groupBy("window_end", "hashtag").agg(F.sum("posts").alias("posts")).where("posts > 0")
     best = Window.partitionBy("window_end").orderBy(F.desc("posts"), "hashtag")
     return totals.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= TOP).select("window_end", "rank", "hashtag", "posts")
@@ -59,13 +71,12 @@ class TrendSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{self.first}/batch_id={batch_id}")
+        first_messages(batch).write.mode("overwrite").parquet(f"{self.first}/batch_id={batch_id}")
         stored = spark.read.schema(f"{FIRST}, batch_id long").parquet(self.first)
-        now = stored.where(F.col("batch_id") == batch_id)
+        now = stored.where(F.col("batch_id") == batch_id).drop("batch_id")
         # What a touched post counted for so far is taken back.
-        last = F.min(F.struct("timestamp", "partition", "offset", "tags")).alias("first")
-        before = stored.where(F.col("batch_id") < batch_id).join(now.select("tweet_id"), "tweet_id", "left_semi")
-        before = before.groupBy("tweet_id").agg(last).select("first.*")
+        before = checkpoint(_earliest(stored.where(F.col("batch_id") < batch_id).join(now.select("tweet_id"), "tweet_id", "left_semi")))
+        now = _earliest(now.unionByName(before))
         changes = hourly_uses(now).unionByName(hourly_uses(before, -1)).groupBy("hour", "hashtag").agg(F.sum("posts").alias("posts"))
         changes.where("posts != 0").write.mode("overwrite").parquet(f"{self.uses}/batch_id={batch_id}")
 
@@ -88,7 +99,7 @@ def read_trending_hashtags(spark: SparkSession, work_dir: str) -> DataFrame:
 def stream_trending_hashtags(spark: SparkSession, source: jobs.StreamSource, work_dir: str, processing_time: str | None = None):
     """Keep the hourly rankings current from the topic; returns them once it is drained."""
     checkpoint_dir = os.path.join(work_dir, "checkpoint")
-    query = jobs.run_stream(first_messages(source.read(spark)), TrendSink(work_dir), checkpoint_dir, "update", None, processing_time)
+    query = jobs.run_stream(source.read(spark), TrendSink(work_dir), checkpoint_dir, "append", None, processing_time)
     return query if processing_time else read_trending_hashtags(spark, work_dir)
 
 

@@ -129,3 +129,12 @@ def test_trending_stream_equals_batch_for_any_micro_batches(spark, data_dir, scr
     source = jobs.StreamSource(os.path.join(scratch, "topic"), max_files_per_trigger=1)
     found = trending.stream_trending_hashtags(spark, source, os.path.join(scratch, "work"))
     assert_same(found, duck(base), trending.STREAM_TRENDING_HASHTAGS_SQL)
+    assert not os.path.exists(os.path.join(scratch, "work", "checkpoint", "state"))  # posts are not held in memory
+
+
+def test_hours_are_ranked_alike_however_many_tasks_count_them(spark, monkeypatch):
+    hour = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    uses = spark.createDataFrame([(hour + dt.timedelta(hours=i % 7), f"tag{i}", i % 5 + 1) for i in range(40)], trending.USES)
+    whole = sorted(trending.rank_hours(uses).collect())
+    monkeypatch.setattr(trending, "USES_PER_TASK", 6)
+    assert sorted(trending.rank_hours(uses).collect()) == whole
