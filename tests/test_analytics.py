@@ -113,6 +113,24 @@ def test_reference_paging_loses_rows_tied_at_the_page_end(spark):
     assert got == [(0, i) for i in range(1, 26)] + [(1, 99)]
 
 
+def test_pagerank_does_not_depend_on_how_neighbours_are_stored(spark, monkeypatch):
+    links = fx.links(spark, [(post, tag, 1) for post in range(12) for tag in (0, post % 5 + 1, post % 7 + 6)])
+    whole = dict(graph.hashtag_pagerank(links).collect())
+    monkeypatch.setattr(graph, "NEIGHBOURS_PER_ROW", 3)
+    assert dict(graph.hashtag_pagerank(links).collect()) == pytest.approx(whole)
+    assert sum(whole.values()) == pytest.approx(1)
+
+
+def test_near_duplicates_move_shingles_of_candidates_only(spark, monkeypatch):
+    stored, checkpoint = [], near_duplicates.workspace.checkpoint
+    monkeypatch.setattr(near_duplicates.workspace, "checkpoint", lambda df: stored.append(checkpoint(df)) or stored[-1])
+    # Made-up posts that share no words, and one edited copy.
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(30)), None, "en") for i in range(50)]
+    found = near_duplicates.near_duplicate_tweets(fx.tweets(spark, [*rows, (50, rows[0][1] + " more", None, "en")])).collect()
+    assert [(r.tweet_a, r.tweet_b) for r in found] == [(0, 50)]
+    assert [t.count() for t in stored if "shingles" in t.columns] == [51, 2]
+
+
 def test_near_duplicates_are_exact_and_complete(spark):
     # Made-up campaign posts: exact copies, near copies and unrelated posts.
     base = "join the rally at the square tomorrow morning bring friends and signs please"
