@@ -28,7 +28,8 @@ from .tables import read_table, replace_columns
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-_MEMORY = 200_000  # remembered words per Python worker, each of at most 64 characters
+_MEMORY = 300_000  # remembered words per Python worker, each of at most 64 characters
+_PAIRS = 200_000  # remembered pairs of pieces
 
 
 class Transducer:
@@ -41,20 +42,31 @@ class Transducer:
         self.names = [p.piece for p in proto.pieces]
         usable = (kind.NORMAL, kind.USER_DEFINED)
         self.pieces = {p.piece: (i, -p.score) for i, p in enumerate(proto.pieces) if p.type in usable}
+        self.codes = {p: array("i", [i]).tobytes() for p, (i, _) in self.pieces.items()}
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == kind.BYTE}
         self.byte_of = {i: b for b, i in self.bytes.items()}
         self.unknown = next((i for i, p in enumerate(proto.pieces) if p.type == kind.UNKNOWN), 0)
         self.silent = {i for i, p in enumerate(proto.pieces) if p.type == kind.CONTROL}
         self.merges = proto.trainer_spec.model_type == proto.trainer_spec.BPE
         self.prefixed = proto.normalizer_spec.add_dummy_prefix
-        # All beginnings of pieces: no arc goes on from a text that is none of them.
-        self.beginnings = {p[:i] for p in self.pieces for i in range(1, len(p) + 1)}
+        # All beginnings of pieces as a tree of characters; "" holds the piece that ends at a branch.
+        self.beginnings: dict = {}
+        for piece in self.pieces:
+            branch = self.beginnings
+            for char in piece:
+                branch = branch.setdefault(char, {})
+            branch[""] = piece
+        self.longest = max(map(len, self.pieces), default=1)
         # No piece crosses these places, so each part has its own path, which can be remembered.
         inner_space = any(SPACE in p.lstrip(SPACE) for p in self.pieces)
         line = "" if any("\n" in p for p in self.pieces) else "\n"
         self.parts = re.compile(".+" if inner_space else f"[{SPACE}]*[^{SPACE}{line}]+|[{SPACE}]+|\n+", re.DOTALL)
-        self.paths: dict[str, array] = {}
+        self.path = lru_cache(maxsize=_MEMORY)(self._path)
         self.halves: dict[str, tuple[str, str] | None] = {}
+        # The same pieces meet again and again in new words.
+        self.may_follow = lru_cache(maxsize=_PAIRS)(self._may_follow)
+        # What each id stands for in a text, as UTF-8, since a character may be spread over byte pieces.
+        self.texts = [b"" if i in self.silent else bytes([self.byte_of[i]]) if i in self.byte_of else p.encode() for i, p in enumerate(self.names)]
 
     def _halves(self, piece: str) -> tuple[str, str] | None:
         """The two parts whose merge completes ``piece``; None for a character or if merging never gives it."""
@@ -95,14 +107,15 @@ class Transducer:
 
     def _arcs(self, text: str, start: int) -> list[str]:
         """The character at ``start`` and the pieces that begin there, shortest first."""
-        arcs, pieces, beginnings = [text[start]], self.pieces, self.beginnings
-        if text[start] in beginnings:
-            for end in range(start + 2, len(text) + 1):
-                arc = text[start:end]
-                if arc not in beginnings:
+        arcs = [text[start]]
+        branch = self.beginnings.get(text[start])
+        if branch:
+            for char in text[start + 1 : start + self.longest]:
+                branch = branch.get(char)
+                if branch is None:
                     break
-                if arc in pieces:
-                    arcs.append(arc)
+                if "" in branch:
+                    arcs.append(branch[""])
         return arcs
 
     def _only_path(self, text: str) -> list[str]:
@@ -110,23 +123,26 @@ class Transducer:
 
         Only one path leads to each place, so a place that can't be left is never tried again.
         """
-        path: list[str] = []
-        left: dict[int, list[str]] = {}
-        closed, at = set(), 0
-        while at < len(text):
-            if at not in left:
-                left[at] = self._arcs(text, at)
-            arcs = left[at]
+        may_follow, size = self.may_follow, len(text)
+        path, left, closed = [""], [self._arcs(text, 0)], set()
+        at, last = 0, ""
+        while at < size:
+            arcs = left[-1]
             while arcs:
                 arc = arcs.pop()
-                if at + len(arc) not in closed and (not path or self._may_follow(path[-1], arc)):
+                after = at + len(arc)
+                if after not in closed and (not at or may_follow(last, arc)):
                     path.append(arc)
-                    at += len(arc)
+                    at, last = after, arc
+                    if at < size:
+                        left.append(self._arcs(text, at))
                     break
             else:
                 closed.add(at)
+                left.pop()
                 at -= len(path.pop())
-        return path
+                last = path[-1]
+        return path[1:]
 
     def _cheapest_path(self, text: str) -> list[str]:
         """The path with the least total cost; a character in no piece costs nothing."""
@@ -144,40 +160,27 @@ class Transducer:
             end = best[end][1]
         return path[::-1]
 
-    def _path(self, text: str) -> array:
-        """The ids along the best path through the lattice of ``text``."""
-        ids = array("i")
-        for arc in self._only_path(text) if self.merges else self._cheapest_path(text):
-            if arc in self.pieces:
-                ids.append(self.pieces[arc][0])
-            else:
-                ids.extend([self.bytes.get(b, self.unknown) for b in arc.encode()] if self.bytes else [self.unknown])
-        return ids
+    def _path(self, text: str) -> bytes:
+        """The ids along the best path through the lattice of ``text``, as 32-bit numbers."""
+        arcs = self._only_path(text) if self.merges else self._cheapest_path(text)
+        return b"".join([self.codes.get(arc) or self._fallback(arc) for arc in arcs])
+
+    def _fallback(self, char: str) -> bytes:
+        """The ids of a character in no piece."""
+        return array("i", [self.bytes.get(b, self.unknown) for b in char.encode()] if self.bytes else [self.unknown]).tobytes()
 
     def encode(self, text: str) -> list[int]:
         return self.encode_compact(text).tolist()
 
     def encode_compact(self, text: str) -> array:
         """The ids of ``text`` as 32-bit numbers."""
-        ids = array("i")
-        for part in self.parts.findall(self.normalise(text)):
-            path = self.paths.get(part)
-            if path is None:
-                path = self._path(part)
-                if len(self.paths) >= _MEMORY:
-                    self.paths.clear()
-                if len(part) <= 64:
-                    self.paths[part] = path
-            ids += path
-        return ids
+        path = self.path
+        parts = self.parts.findall(self.normalise(text))
+        return array("i", b"".join([path(part) if len(part) <= 64 else self._path(part) for part in parts]))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``: the transducer read backwards."""
-        if self.byte_of.keys().isdisjoint(ids):
-            text = "".join([self.names[i] for i in ids if i not in self.silent])
-        else:
-            known = [bytes([self.byte_of[i]]) if i in self.byte_of else self.names[i].encode() for i in ids if i not in self.silent]
-            text = b"".join(known).decode("utf-8", "replace")
+        text = b"".join([self.texts[i] for i in ids]).decode("utf-8", "replace")
         text = text.replace(SPACE, " ")
         return text[1:] if self.prefixed and text.startswith(" ") else text
 
