@@ -7,22 +7,22 @@ line goes if an earlier one, by document id and place, is equal or that similar.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from murmuration.sources.workspace import checkpoint
 
 from .bit_filter import bit_table, mark_members
 from .tables import free_name, read_table
-from .words import chunks, hash_words, window_hashes
+from .words import SHINGLE
 
 SIMILARITY = 0.8
 _BUCKETS = 16_384
+_PARITY = ["p0", "p1", "p2", "p3"]
 
 
 def _has_word(line: Column) -> Column:
@@ -36,93 +36,117 @@ def _lines(texts: DataFrame) -> DataFrame:
     ).withColumn("line_key", F.xxhash64("line"))
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _windows(lines: pa.Array) -> pa.Array:
-    """The different hashes of each line's five-word windows; a shorter line is one window."""
-    return _as_lists(*_different_windows(lines))
+def _words(line: Column) -> Column:
+    """The words of a line. Most lines have single spaces only, which are the fastest to split at."""
+    uneven = line.startswith(" ") | line.endswith(" ")
+    for space in ("  ", "\t", "\r", "\f", "\x0B"):
+        uneven = uneven | line.contains(space)
+    return F.when(uneven, F.array_remove(F.split(line, r"[ \t\r\f\x0B]+"), "")).otherwise(F.split(line, " "))
 
 
-def _different_windows(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The different windows of all lines, in the order of the lines, and how many each line has."""
-    texts = [line.encode("utf-8", "replace") for line in lines.to_pylist()]
-    found, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for i, j in chunks(texts, 1_000_000):
-        windows, begin = window_hashes(*hash_words(texts[i:j]))
-        line = np.repeat(np.arange(j - i), np.diff(begin))
-        order = np.lexsort((windows, line))
-        windows, line = windows[order], line[order]
-        new = np.ones(len(windows), bool)
-        new[1:] = (windows[1:] != windows[:-1]) | (line[1:] != line[:-1])
-        found.append(windows[new])
-        sizes.append(np.bincount(line[new], minlength=j - i))
-    return np.concatenate(found).view(np.int64), np.concatenate(sizes)
+def _count(words: Column) -> Column:
+    """How many windows fit into an array of words; a short line is one window."""
+    return F.greatest(F.size(words) - (SHINGLE - 1), F.lit(1))
 
 
-def _as_lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+def _window(words: Column, i: Column) -> Column:
+    """The hash of the window that starts at word ``i``, from the hashes of all words."""
+    return F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE)])
 
 
-def _rarity(lines: DataFrame) -> np.ndarray:
-    """How common the windows of each hash bucket are, over all lines.
+def _with_hashes(line: Column, function: Callable[[Column], Column]) -> Column:
+    """``function`` of the hashes of the line's words, which are computed once."""
+    hashes = F.transform(_words(line), lambda word: F.xxhash64(word))
+    return F.get(F.transform(F.array(hashes), function), F.lit(0))
 
-    A common window stands out from the rare ones that share its bucket. Any fixed order of
-    windows gives right results; this one keeps common windows out of the comparison.
+
+def _windows(line: Column | str) -> Column:
+    """The different hashes of a line's five-word windows; a shorter line is one window."""
+    return _with_hashes(
+        F.col(line) if isinstance(line, str) else line,
+        lambda words: F.array_distinct(F.transform(F.slice(words, 1, _count(words)), lambda _, i: _window(words, i))),
+    )
+
+
+def _kept(n: Column) -> Column:
+    """Of ``n`` windows in a fixed order, how many must hold one of any similar line."""
+    return (n - F.ceil(n * SIMILARITY - 1e-9) + 1).cast("int")
+
+
+def _first_windows(line: Column) -> Column:
+    """The first windows of a line in a fixed order, of which any similar line must share one.
+
+    Windows that begin with one of three eighths of all words come first. Most lines have
+    enough of them, so that their other windows need not be hashed.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(_BUCKETS, np.int64)
-        for batch in batches:
-            seen += np.bincount(_different_windows(batch.column(0))[0] & (_BUCKETS - 1), minlength=_BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(_BUCKETS)), pa.array(seen)], names=["b", "n"])
+    def early(word: Column) -> Column:
+        return word.bitwiseAND(F.lit(7)) < 3
+
+    def place(words: Column, i: Column) -> Column:
+        return F.shiftrightunsigned(_window(words, i), 2)
 
-    counts = lines.select("line").mapInArrow(count, "b long, n long").groupBy("b").agg(F.sum("n").alias("n"))
+    def first(words: Column) -> Column:
+        starts, kept = F.slice(words, 1, _count(words)), _kept(_count(words))
+        some = F.array_distinct(F.array_compact(F.transform(starts, lambda w, i: F.when(early(w), place(words, i)))))
+        late = F.lit(1 << 62)
+        every = F.transform(starts, lambda w, i: F.when(early(w), place(words, i)).otherwise(place(words, i).bitwiseOR(late)))
+        enough = F.transform(F.array(some), lambda s: F.when(F.size(s) >= kept, s).otherwise(F.array_distinct(every)))
+        return F.slice(F.sort_array(F.get(enough, F.lit(0))), 1, kept)
+
+    return _with_hashes(line, first)
+
+
+def _rarity(lines: DataFrame, windows: Column | None = None) -> np.ndarray:
+    """How common the windows of each hash bucket are, over all ``lines``.
+
+    A common window stands out from the rare ones that share its bucket. Any fixed order of
+    windows gives right results; this one keeps common windows out of the comparison.
+    """
+    found = lines.select(F.explode(_windows("line") if windows is None else windows).alias("w"))
+    counts = found.groupBy(F.col("w").bitwiseAND(F.lit(_BUCKETS - 1)).alias("b")).agg(F.count("*").alias("n"))
     seen = np.zeros(_BUCKETS, np.int64)
-    for row in counts.where("n > 0").collect():  # at most _BUCKETS rows
+    for row in counts.collect():  # at most _BUCKETS rows
         seen[row["b"]] = row["n"]
     usual = int(np.median(seen[seen > 0])) if seen.any() else 1
     return np.minimum(4 * seen // max(1, usual), 9999)
 
 
-def _rarest(rarity: np.ndarray) -> Callable[[Column], Column]:
-    """A function of a line: how many windows it has, and the rarest that a similar line must share one of.
+def _rarest(windows: Column, rarity: np.ndarray) -> Column:
+    """The rarest windows, of which any similar line must share one, as numbers in the order of their rarity."""
+    ranks = F.split(F.lit(",".join(map(str, rarity))), ",").cast("array<long>")
 
-    The windows come from the rarest to the most common, as numbers in that order.
-    """
+    def place(w: Column) -> Column:
+        rank = F.get(ranks, w.bitwiseAND(F.lit(_BUCKETS - 1)).cast("int"))
+        return F.shiftleft(rank, 48).bitwiseOR(F.shiftrightunsigned(w, 16))
 
-    @F.arrow_udf(StructType().add("n", IntegerType()).add("prefix", ArrayType(LongType())))
-    def rarest(lines: pa.Array) -> pa.Array:
-        windows, sizes = _different_windows(lines)
-        places = (rarity[windows & (_BUCKETS - 1)] << 48) | (windows.view(np.uint64) >> np.uint64(16)).view(np.int64)
-        places = places[np.lexsort((places, np.repeat(np.arange(len(sizes)), sizes)))]
-        kept = sizes - np.ceil(sizes * SIMILARITY - 1e-9).astype(np.int64) + 1
-        at = np.arange(len(places)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        prefix = _as_lists(places[at < np.repeat(kept, sizes)], kept)
-        return pa.StructArray.from_arrays([pa.array(sizes.astype(np.int32)), prefix], names=["n", "prefix"])
+    return F.slice(F.sort_array(F.transform(windows, place)), 1, _kept(F.size(windows)))
 
-    return rarest
 
-
-def _parity(shift: int) -> Column:
-    """64 bits, each telling whether an odd number of the line's windows fall on it."""
+def _parity(part: int) -> Column:
+    """64 of 256 bits, each telling whether an odd number of the line's windows fall on it."""
 
     def flip(bits: Column, w: Column) -> Column:
-        place = F.shiftrightunsigned(w, shift).bitwiseAND(F.lit(63)).cast("int")
+        place = F.shiftrightunsigned(w, 2).bitwiseAND(F.lit(63)).cast("int")
         return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
 
-    return F.aggregate("windows", F.lit(0).cast("long"), flip)
+    own = F.filter("windows", lambda w: w.bitwiseAND(F.lit(len(_PARITY) - 1)) == part)
+    return F.aggregate(own, F.lit(0).cast("long"), flip)
 
 
 def _later_matches(docs: DataFrame, first: DataFrame) -> DataFrame:
     """``line_key`` of each line that is similar to an earlier line with other text."""
-    rarity = _rarity(_lines(docs))
-    lines = _lines(docs).select("line_key", _rarest(rarity)(F.col("line")).alias("rarest"))
-    index = lines.select("line_key", "rarest.n", F.posexplode("rarest.prefix").alias("place", "window"))
     same = Window.partitionBy("window")
-    shared = checkpoint(
-        index.withColumn("other", F.min("line_key").over(same) != F.max("line_key").over(same)).where("other")
-        .select("window", "line_key", "place", "n").distinct()
-    )
+    several = F.min("line_key").over(same) != F.max("line_key").over(same)
+    # Lines that share none of their first windows with another line have no similar one.
+    index = _lines(docs).select("line_key", F.explode(_first_windows(F.col("line"))).alias("window"))
+    met = index.withColumn("several", several).where("several").select("line_key").distinct()
+    # The others are found in the texts again by a filter of fixed size, so no text is shuffled.
+    wanted = mark_members(_lines(docs), ["line_key"], bit_table(met, ["line_key"]), "wanted").where("wanted")
+    stored = checkpoint(wanted.select("line_key", _windows(F.col("line")).alias("windows")))
+    rarest = _rarest(F.col("windows"), _rarity(stored, F.col("windows")))
+    index = stored.select("line_key", F.size("windows").alias("n"), F.posexplode(rarest).alias("place", "window"))
+    shared = checkpoint(index.withColumn("several", several).where("several").select("window", "line_key", "place", "n").distinct())
     need = F.ceil((F.col("n") + F.col("e_n")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9)
     # Two lines need to meet only at the first window they share; all others they share come later in both.
     rest = F.least(F.col("n") - F.col("place"), F.col("e_n") - F.col("e_place"))
@@ -131,24 +155,23 @@ def _later_matches(docs: DataFrame, first: DataFrame) -> DataFrame:
         & (F.least("n", "e_n") >= SIMILARITY * F.greatest("n", "e_n") - 1e-9) & (rest >= need)
     )
     shared = checkpoint(shared.join(_other(shared), possible, "left_semi").join(first.select("line_key", "at"), "line_key"))
-    # Only lines with a possible partner are needed with all their windows. They are found in
-    # the texts again by a filter of fixed size, so no text is shuffled.
-    wanted = mark_members(_lines(docs), ["line_key"], bit_table(shared, ["line_key"]), "wanted").where("wanted")
-    stored = checkpoint(wanted.select("line_key", _windows(F.col("line")).alias("windows")).withColumns({"p": _parity(0), "q": _parity(6)}))
-    shared = checkpoint(shared.join(stored.select("line_key", "p", "q").distinct(), "line_key"))
+    compared = mark_members(stored, ["line_key"], bit_table(shared, ["line_key"]), "compared").where("compared")
+    bits = compared.select("line_key", *[_parity(i).alias(p) for i, p in enumerate(_PARITY)]).distinct()
+    shared = checkpoint(shared.join(bits, "line_key"))
     # Two lines differ in at least as many windows as their parity bits differ. That rules out
     # most pairs before any windows are moved.
-    apart = F.greatest(*[F.bit_count(F.col(c).bitwiseXOR(F.col(f"e_{c}"))) for c in ("p", "q")])
+    apart = reduce(Column.__add__, [F.bit_count(F.col(p).bitwiseXOR(F.col(f"e_{p}"))) for p in _PARITY])
     possible = possible & (apart <= F.col("n") + F.col("e_n") - 2 * need)
     shared = checkpoint(shared.join(_other(shared), possible, "left_semi"))
-    left = mark_members(stored.select("line_key", "windows"), ["line_key"], bit_table(shared, ["line_key"]), "left").where("left")
+    left = mark_members(stored, ["line_key"], bit_table(shared, ["line_key"]), "left").where("left")
     bodies = checkpoint(left.drop("left").dropDuplicates(["line_key"]))
     alike = F.size(F.array_intersect("windows", "e_windows")) >= need
     earlier_one = possible & (F.col("e_at") < F.col("at"))
 
     # Most repeats resemble the earliest line that shares a window with them.
-    first_of = shared.groupBy("window").agg(F.min(F.struct("at", "line_key", "n", "place", "p", "q")).alias("e"))
-    first_of = checkpoint(first_of.select("window", F.col("e.*")).toDF("window", *[f"e_{c}" for c in ("at", "line_key", "n", "place", "p", "q")]))
+    fields = ["at", "line_key", "n", "place", *_PARITY]
+    first_of = shared.groupBy("window").agg(F.min(F.struct(*fields)).alias("e"))
+    first_of = checkpoint(first_of.select("window", F.col("e.*")).toDF("window", *[f"e_{c}" for c in fields]))
     after = checkpoint(shared.join(first_of, "window").where("e_at < at"))
     pairs = after.withColumn("e_window", F.col("window")).where(possible).select("line_key", "n", "e_line_key", "e_n").distinct()
     found = checkpoint(

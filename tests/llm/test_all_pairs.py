@@ -66,3 +66,26 @@ def test_every_line_counts_when_windows_are_ranked(spark):
     ranks = line_dedup._rarity(lines)
     counted = lines.select(F.explode(line_dedup._windows("line")).alias("w")).select(F.pmod("w", F.lit(len(ranks))).alias("b")).distinct()
     assert sorted(r.b for r in counted.collect()) == np.flatnonzero(ranks).tolist()
+
+
+def test_lines_are_compared_without_python_workers(spark, monkeypatch):
+    plans, store = [], line_dedup.checkpoint
+
+    def stored(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(line_dedup, "checkpoint", stored)
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, text), (2, f" {text}\tend"), (3, "other line")], "doc_id long, text string")
+    found = line_dedup.dedup_lines(docs.coalesce(1))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert [r.text for r in found.orderBy("doc_id").collect()] == [text, "", "other line"]
+    assert len(plans) > 5 and not [p for p in plans if "Python" in p or "InArrow" in p or "InPandas" in p]
+
+
+def test_uneven_spaces_do_not_change_the_windows_of_a_line(spark):
+    lines = ["a b c d e f", " a  b\tc\rd \x0b e\ff ", "a b", "a\tb "]
+    found = [r.w for r in spark.createDataFrame([(x,) for x in lines], "line string").select(line_dedup._windows("line").alias("w")).collect()]
+    assert found[0] == found[1] and len(found[0]) == 2
+    assert found[2] == found[3] and len(found[2]) == 1
