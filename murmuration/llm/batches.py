@@ -25,6 +25,19 @@ def _pieces(column: pa.Array) -> Iterator[tuple[int, int]]:
         yield int(start), int(end - start)
 
 
+def _values(column: pa.Array) -> list:
+    """The values of ``column`` as Python objects. The numbers of all its lists are converted at once."""
+    if not (pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type)):
+        return column.to_pylist()
+    numbers = column.flatten()
+    if numbers.null_count:
+        return column.to_pylist()
+    flat = numbers.to_numpy().tolist()
+    ends = np.cumsum(pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+    there = column.is_valid().to_pylist()
+    return [flat[start:end] if valid else None for start, end, valid in zip([0, *ends], ends, there)]
+
+
 def map_column(df: DataFrame, source: str, name: str, kind: DataType, prepare: Callable[[], Callable], keep: list[str] | None = None) -> DataFrame:
     """The columns ``keep`` of ``df`` (default: all) and the new column ``name``.
 
@@ -43,7 +56,7 @@ def map_column(df: DataFrame, source: str, name: str, kind: DataType, prepare: C
         for batch in batches:
             column = batch.column(batch.num_columns - 1)
             for start, length in _pieces(column):
-                values = [None if v is None else function(v) for v in column.slice(start, length).to_pylist()]
+                values = [None if v is None else function(v) for v in _values(column.slice(start, length))]
                 others = batch.slice(start, length).columns[:-1]
                 yield pa.RecordBatch.from_arrays([*others, pa.array(values, target)], names=[*keep, name])
 
