@@ -31,6 +31,7 @@ SKETCHES = 24
 MINIMA = 3
 BLOCK = 256  # texts that share a sketch meet in blocks of about this many
 LEAST_SHARED = 2  # of the 24 sketches; long texts at the limit share 12 on average, and fewer than 2 once in 600,000 pairs
+_MEETING = ["sketch", "low", "high"]  # a group of texts that meet: their sketch and two of its blocks
 _PLACES = np.uint64(2**24 - 1)
 _NONE = np.uint64(2**64 - 1)
 
@@ -164,34 +165,58 @@ def link_classes(group: pd.DataFrame) -> pd.DataFrame:
     sizes = np.array([len(x) for x in labels])
     first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     codes = np.unique(np.concatenate(labels), return_inverse=True)[1]
-    there = np.zeros(len(codes), np.int64)
+    there = np.zeros(len(codes), bool)
+    windows = np.split(codes, first[1:])
     classes, block = pd.factorize(group["component"])[0], group["own"].to_numpy()
-    earlier = np.stack(group["sketches"].to_numpy())[:, : int(group["place"].iloc[0])]
+    earlier = np.stack(group["sketches"].to_numpy())
     apart = group["low"].iloc[0] != group["high"].iloc[0]
     keys, links = group["text"].to_numpy(), []
     for i in range(len(group) - 1):
-        other = (classes != classes[i]) & ((block != block[i]) | (not apart))
+        need = SIMILARITY / (1 + SIMILARITY) * (sizes + sizes[i]) - 1e-9
+        other = (classes != classes[i]) & ((block != block[i]) | (not apart)) & (np.minimum(sizes, sizes[i]) >= need)
         other[: i + 1] = False
-        if not other.any():
-            continue
-        own = codes[first[i] : first[i] + sizes[i]]
-        there[own] = 1
-        common = np.add.reduceat(there[codes], first)  # no alignment is longer than this
-        there[own] = 0
-        other &= common >= SIMILARITY / (1 + SIMILARITY) * (sizes + sizes[i]) - 1e-9
+        other &= ~(earlier == earlier[i]).any(axis=1)
+        there[windows[i]] = True
         for j in np.flatnonzero(other):
-            if classes[i] != classes[j] and not (earlier[i] == earlier[j]).any() and aligned_share(labels[i], labels[j]):
+            # No alignment is longer than the windows that both texts have.
+            if classes[i] != classes[j] and np.count_nonzero(there[windows[j]]) >= need[j] and aligned_share(labels[i], labels[j]):
                 links.append((keys[i], keys[j]))
                 classes[classes == classes[j]] = classes[i]
+        there[windows[i]] = False
     return pd.DataFrame(links, columns=["u", "v"])
 
 
+def _bodies(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The text, as ``body``, of every ``text_key`` in ``wanted``.
+
+    Most other texts are left out before the shuffle, and copies of a text are merged before
+    it, so a text that many rows hold doesn't send them all to one task.
+    """
+    maybe = mark_members(rows, ["text_key"], bit_table(wanted, ["text_key"]), "wanted").where("wanted")
+    return maybe.groupBy("text_key").agg(F.first("text").alias("body")).join(wanted, "text_key", "left_semi")
+
+
+def _with_partner(meet: DataFrame, fits: Column) -> DataFrame:
+    """The rows of ``meet`` that meet a text of another class and similar size for which ``fits`` holds.
+
+    ``fits`` finds the columns of the other text under their names with ``e_`` in front.
+    """
+    other = meet.select(*[F.col(c).alias(f"e_{c}") for c in (*_MEETING, "component", "own", "windows", "sketches")])
+    partner = (
+        (F.col("sketch") == F.col("e_sketch")) & (F.col("low") == F.col("e_low")) & (F.col("high") == F.col("e_high"))
+        & (F.col("component") != F.col("e_component")) & ((F.col("low") == F.col("high")) | (F.col("own") != F.col("e_own")))
+        & _similar_size("windows", "e_windows") & fits
+    )
+    return meet.join(other, partner, "left_semi")
+
+
 def _links_across(texts: DataFrame, shared: DataFrame, classes: DataFrame, rows: DataFrame) -> DataFrame:
     """Links between texts that share sketches but lie in different classes.
 
     The texts of a sketch are cut into blocks and every two blocks meet in a group of their
     own, so a common sketch is spread over many tasks. Sketches meet first; a text follows
-    only where it shares ``LEAST_SHARED`` of them with a text of another class.
+    only where it shares ``LEAST_SHARED`` of them with a text of another class, and has not
+    met all such texts at an earlier sketch.
     """
     placed = shared.select(F.col("rank.text").alias("text"), "windows", "sketch", "place").join(
         classes.withColumnRenamed("text_key", "text"), "text", "left"
@@ -206,30 +231,22 @@ def _links_across(texts: DataFrame, shared: DataFrame, classes: DataFrame, rows:
         placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("own", "with"), "high": F.greatest("own", "with")}).drop("with", "blocks")
     )
-    group = ["sketch", "low", "high"]
-    other = meet.select(*[F.col(c).alias(f"e_{c}") for c in (*group, "component", "own", "windows", "sketches")])
-    partner = (
-        (F.col("sketch") == F.col("e_sketch")) & (F.col("low") == F.col("e_low")) & (F.col("high") == F.col("e_high"))
-        & (F.col("component") != F.col("e_component")) & ((F.col("low") == F.col("high")) | (F.col("own") != F.col("e_own")))
-        & _similar_size("windows", "e_windows") & (F.size(F.array_intersect("sketches", "e_sketches")) >= LEAST_SHARED)
-    )
-    meet = checkpoint(meet.join(other, partner, "left_semi"))
-    bodies = rows.join(meet.select(F.col("text").alias("text_key")).distinct(), "text_key", "left_semi").groupBy("text_key").agg(
-        F.first("text").alias("body")
-    )
+    meet = _with_partner(meet, F.size(F.array_intersect("sketches", "e_sketches")) >= LEAST_SHARED)
+    # From here on, only the sketches before the shared one matter.
+    meet = checkpoint(meet.withColumn("sketches", F.slice("sketches", 1, F.col("place"))).drop("place"))
+    meet = checkpoint(_with_partner(meet, ~F.arrays_overlap("sketches", "e_sketches")))
+    bodies = _bodies(rows, meet.select(F.col("text").alias("text_key")).distinct())
     meet = meet.join(bodies.withColumnRenamed("text_key", "text"), "text")
-    return checkpoint(meet.groupBy(*group).applyInPandas(link_classes, "u binary, v binary"))
+    return checkpoint(meet.groupBy(*_MEETING).applyInPandas(link_classes, "u binary, v binary"))
 
 
 def _links(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """The ``pairs`` whose texts, found in ``rows`` by their key, are similar."""
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("text_key")).distinct()
-    bodies = checkpoint(
-        rows.join(wanted, "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
-    )
+    bodies = checkpoint(_bodies(rows, wanted))
     return checkpoint(
-        pairs.join(bodies.select(F.col("text_key").alias("u"), F.col("text").alias("text_u")), "u")
-        .join(bodies.select(F.col("text_key").alias("v"), F.col("text").alias("text_v")), "v")
+        pairs.join(bodies.select(F.col("text_key").alias("u"), F.col("body").alias("text_u")), "u")
+        .join(bodies.select(F.col("text_key").alias("v"), F.col("body").alias("text_v")), "v")
         .withColumn("share", alignment("text_u", "text_v"))
         .where(F.col("share") >= SIMILARITY).select("u", "v")
     )
@@ -275,7 +292,8 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     copies of each other; other columns play no part.
     """
     members = _members(docs, "doc_id")
-    names = members.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    # Stored, so that Spark can split a class that holds many rows in the join below.
+    names = checkpoint(members.groupBy("component").agg(F.min("doc_id").alias("class_id")))
     return members.join(names, "component").select("doc_id", "class_id")
 
 

@@ -60,6 +60,25 @@ def test_similar_texts_share_a_class(spark):
     assert len(set(parent)) < len(texts) - 40
 
 
+def test_two_texts_meet_at_one_of_the_sketches_they_share(spark, monkeypatch):
+    stored, store = [], near_copies.checkpoint
+
+    def kept(df):
+        stored.append(store(df))
+        return stored[-1]
+
+    monkeypatch.setattr(near_copies, "checkpoint", kept)
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words), " ".join([*words[:300], *(f"new{i}" for i in range(100))]), None, " ", "other words"]
+    rows = [*enumerate(texts), (None, texts[0]), (1, texts[1]), (1, texts[1])]
+    found = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, found)) == sorted(
+        f"Row(doc_id={doc}, class_id={name})" for doc, name in [(0, 0), (None, 0), (1, 1), (1, 1), (1, 1), (2, 2), (3, 2), (4, 4)]
+    )
+    meetings = [df for df in stored if {"sketch", "low", "high"} <= set(df.columns)]
+    assert meetings[0].where("sketch is not null").count() > 4 and meetings[-1].count() == 2
+
+
 def test_every_line_counts_when_windows_are_ranked(spark):
     lines = spark.createDataFrame([(" ".join(f"w{i}x{k}" for k in range(5)),) for i in range(400)], "line string")
     lines = lines.withColumn("line_key", F.xxhash64("line"))
