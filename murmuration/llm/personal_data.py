op6_personal_data, pipeline: search each text once per pattern when counting votes

Symptom: Finding personal data took far more JVM time than its patterns need, most of it in the pass that counts the labelers' votes.
Evidence: For explode, Spark adds a filter on the array's size. The filter repeated the expressions behind the array, with 98 pattern searches in it instead of 7. On 0.10 GB that pass took 50 s of JVM CPU, the pass that returns the spans 16 s.
Fix: Votes are counted with explode_outer, which needs no such filter; texts without spans are left out afterwards.
Effect: at 0.6 GB of input CPU 741 -> 439 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 76 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4442 -> 2738 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 80 -> 40 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 309 -> 272 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -169,6 +169,15 @@ def _candidates(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_found", F.when(some, F.concat(*parts)).otherwise(nothing)).drop(*values)
 
 
+def _vote_counts(docs: DataFrame) -> DataFrame:
+    """How many spans in ``_found`` have each kind and votes.
+
+    Texts without spans pass ``explode_outer`` and go afterwards. For ``explode``, Spark would
+    filter them out before, and search every text several times more to do so.
+    """
+    return docs.select(F.explode_outer("_found").alias("f")).where("f is not null").groupBy("f.kind", "f.votes").count()
+
+
 def estimate_reliability(counts: dict[tuple[int, str], float], rounds: int = 100) -> dict[tuple[int, str], float]:
     """For each (kind, votes), the probability that the span is personal data.
 
@@ -229,9 +238,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     docs = replace_columns(docs, ["spans"])
     # All columns travel in one, so that none can clash with the working columns.
     docs = _candidates(docs.select("text", F.struct(*docs.columns).alias("row")))
-    found = docs.select(F.explode("_found").alias("f")).groupBy("f.kind", "f.votes").count()
     # One row for each kind and vote pattern: a few hundred at most.
-    score = train_classifier({(r["kind"], r["votes"]): float(r["count"]) for r in found.collect()})
+    score = train_classifier({(r["kind"], r["votes"]): float(r["count"]) for r in _vote_counts(docs).collect()})
     accepted = F.array(*[F.lit(f"{kind}{votes}") for (kind, votes), s in sorted(score.items()) if s >= ACCEPT]).cast("array<string>")
 
     def keep(s: Column) -> Column:
